@@ -16,13 +16,14 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_catalog(raw: DataFrame, with_point: bool = True) -> DataFrame:
+def clean_catalog(raw: DataFrame, with_point: bool = True,
+                  carry: list[str] | None = None) -> DataFrame:
     """Keep, rename and type the catalogue columns the reports use.
 
     No row is dropped or merged. Numbers are read leniently (bad text is NULL),
     ``num_stations`` keeps the integer part, ``time`` is parsed as ISO 8601 in
     UTC. With ``with_point`` a ``location_geometry`` point is added, NULL when a
-    coordinate is missing.
+    coordinate is missing; ``carry`` lists extra columns passed through.
     """
     out = raw.select(
         F.col("id"),
@@ -38,6 +39,7 @@ def clean_catalog(raw: DataFrame, with_point: bool = True) -> DataFrame:
         C.lenient_float("depthError").alias("depth_error"),
         C.lenient_float("magError").alias("magnitude_error"),
         F.col("place"),
+        *(carry or []),
     )
     if with_point:
         out = out.withColumn("location_geometry", geo.point(F.col("longitude"), F.col("latitude")))
