@@ -16,9 +16,10 @@ from seisflow.operators import polygons
 from seisflow.plans import aftershocks as AF
 from seisflow.plans import borders as PB
 from seisflow.plans import catalog as CT
+from seisflow.plans import jobs as JB
 from seisflow.plans import prepare as PR
 from seisflow.plans import reports as RP
-from seisflow.session import use_utc
+from seisflow.session import fresh_folder, use_utc
 from seisflow.sources import messages as MS
 from seisflow.streaming import stored as ST
 
@@ -245,3 +246,23 @@ def tsunami_cause_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 def tsunami_top_cause_by_country(spark: SparkSession, root: str) -> DataFrame:
     return ST.top_cause_by_country(topic(spark, root))
+
+
+# Jobs ------------------------------------------------------------------------
+
+def job_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Prepare the tables from the raw ones, then publish the eleven reports."""
+    out = fresh_folder(spark, "reports")
+    paths = JB.prepare_tables(spark, raw_table(spark, root, "quake_catalog"),
+                              raw_table(spark, root, "plate_shapes"), f"{out}/prepared")
+    return JB.job_reports(spark, paths["quakes"], paths["shared_borders"],
+                          JB.parquet_writer(f"{out}/published"),
+                          lambda t: spark.read.parquet(f"{out}/published/{t}"))
+
+
+def export_plate_wkt(spark: SparkSession, root: str) -> DataFrame:
+    """Write the outlines as plate_name,wkt CSV and return the file read back."""
+    out = fresh_folder(spark, "outlines-wkt")
+    JB.export_plate_wkt(raw_table(spark, root, "plate_shapes"), out)
+    from seisflow.sources.files import read_csv_text
+    return read_csv_text(spark, out)

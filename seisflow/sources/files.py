@@ -9,19 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Comma-separated text with a header, every column as nullable text.
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Comma-separated text with a header, every column as nullable text; an
+    empty cell is NULL.
 
-    Quoted values may span lines (free-text comments do); an empty cell is NULL.
+    ``multiline`` allows quoted values spanning lines (free-text comments);
+    it makes each file one split, so keep it off for large single-line files.
     """
     return (spark.read.option("header", True).option("inferSchema", False)
-            .option("multiLine", True).option("escape", '"').csv(path))
+            .option("multiLine", multiline).option("escape", '"').csv(path))
 
 
 def write_csv_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a CSV file set with a header; NULL is written as an empty cell."""
+    """Write a CSV file set with a header; NULL is written as an empty cell and
+    text is kept exactly (no trimming of leading or trailing blanks)."""
     (df.write.mode(mode).option("header", True).option("escape", '"')
-     .option("quoteAll", False).csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -35,6 +35,12 @@ def to_messages(rows: DataFrame, key_col: str | None = None) -> DataFrame:
         F.to_json(payload).cast("binary").alias("value"))
 
 
+def messages_from_download(spark: SparkSession, csv_path: str, key_col: str = "ID") -> DataFrame:
+    """A CSV download (header, all text) as keyed JSON messages, in file order."""
+    from seisflow.sources.files import read_csv_text
+    return to_messages(read_csv_text(spark, csv_path, multiline=True), key_col)
+
+
 def publish(messages: DataFrame, *, fmt: str = "kafka", topic: str = TOPIC,
             path: str | None = None, options: dict[str, str] | None = None) -> None:
     """Send messages to a broker topic (``fmt="kafka"``, servers in ``options``)

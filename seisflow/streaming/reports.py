@@ -22,13 +22,31 @@ WATERMARK_DELAY = "10 seconds"
 BORDER_LIMIT_KM = 100.0
 
 
+HEARTBEAT_COL = "_hb"
+
+
+def row_count(df: DataFrame) -> Column:
+    """Rows of a group, not counting heartbeat records when the input has them."""
+    if HEARTBEAT_COL in df.columns:
+        return F.count_if(~F.col(HEARTBEAT_COL))
+    return F.count(F.lit(1))
+
+
 def windowed(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column],
-             size: str = WINDOW, time_col: str = "timestamp") -> DataFrame:
-    """Tumbling-window aggregation with the window flattened to start and end."""
-    return (df.groupBy(F.window(time_col, size).alias("window"), *keys)
-            .agg(*[c.alias(n) for n, c in aggs.items()])
-            .select(F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), *keys, *aggs))
+             size: str = WINDOW, time_col: str = "timestamp",
+             count_col: str | None = None) -> DataFrame:
+    """Tumbling-window aggregation with the window flattened to start and end.
+
+    Heartbeat records (an input with a ``_hb`` flag) move event time forward
+    but carry no values: ``count_col`` counts only real rows, and groups that
+    hold nothing but heartbeats are dropped after the aggregation.
+    """
+    out = (df.groupBy(F.window(time_col, size).alias("window"), *keys)
+           .agg(*[c.alias(n) for n, c in aggs.items()]))
+    if HEARTBEAT_COL in df.columns and count_col:
+        out = out.filter(F.col(count_col) > 0)
+    return out.select(F.col("window.start").alias("window_start"),
+                      F.col("window.end").alias("window_end"), *keys, *aggs)
 
 
 def contained_plates(events: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -44,9 +62,9 @@ def contained_plates(events: DataFrame, outlines: DataFrame) -> DataFrame:
 def plate_intensity(contained: DataFrame) -> DataFrame:
     """Per window and plate: message count, largest and mean intensity."""
     return windowed(contained, ["plate_name"], {
-        "tsunami_count": F.count(F.lit(1)),
+        "tsunami_count": row_count(contained),
         "max_intensity": F.max("ts_intensity"),
-        "avg_intensity": F.avg("ts_intensity")})
+        "avg_intensity": F.avg("ts_intensity")}, count_col="tsunami_count")
 
 
 def region_damage(events: DataFrame) -> DataFrame:
@@ -56,11 +74,11 @@ def region_damage(events: DataFrame) -> DataFrame:
                   .withColumn("_h", C.ordinal_encode("houses_total_description",
                                                      C.HOUSES_LABELS))
     agg = windowed(coded, ["region"], {
-        "tsunami_count": F.count(F.lit(1)),
+        "tsunami_count": row_count(coded),
         "damage_reports": F.count("_d"),
         "_dm": C.rounded_mean_code("_d"),
         "house_reports": F.count("_h"),
-        "_hm": C.rounded_mean_code("_h")})
+        "_hm": C.rounded_mean_code("_h")}, count_col="tsunami_count")
     return agg.select("window_start", "window_end", "region", "tsunami_count",
                       "damage_reports",
                       C.ordinal_decode("_dm", C.DAMAGE_LABELS).alias("avg_damage_severity"),
@@ -70,12 +88,14 @@ def region_damage(events: DataFrame) -> DataFrame:
 
 def country_causes(events: DataFrame) -> DataFrame:
     """Per window: messages by country and cause (exact text)."""
-    return windowed(events, ["country", "cause"], {"source_count": F.count(F.lit(1))})
+    return windowed(events, ["country", "cause"], {"source_count": row_count(events)},
+                    count_col="source_count")
 
 
 def minute_counts(events: DataFrame) -> DataFrame:
     """Messages per window."""
-    return windowed(events, [], {"message_count": F.count(F.lit(1))})
+    return windowed(events, [], {"message_count": row_count(events)},
+                    count_col="message_count")
 
 
 def plate_history(contained_quake_caused: DataFrame, plate_stats: DataFrame) -> DataFrame:
@@ -85,9 +105,9 @@ def plate_history(contained_quake_caused: DataFrame, plate_stats: DataFrame) ->
     stream carries only the aggregated rows through the lookup.
     """
     agg = windowed(contained_quake_caused, ["plate_name"], {
-        "count_1m": F.count(F.lit(1)),
+        "count_1m": row_count(contained_quake_caused),
         "avg_mag_1m": F.avg("eq_magnitude"),
-        "avg_depth_1m": F.avg("eq_depth")})
+        "avg_depth_1m": F.avg("eq_depth")}, count_col="count_1m")
     hist = plate_stats.select(
         F.col("plate_name").alias("_hp"),
         F.col("total_occurrences").alias("hist_total"),
@@ -117,8 +137,8 @@ def border_hotspots(kept: DataFrame, peak_borders: DataFrame) -> DataFrame:
     """Per window and border: rows near it and their mean distance, beside the
     border's count in the historical peak year (NULL if it has none)."""
     agg = windowed(kept, ["plate_name", "neighbor_plate"], {
-        "near_boundary_count_1m": F.count(F.lit(1)),
-        "avg_km_to_border_1m": F.avg("distance_km")})
+        "near_boundary_count_1m": row_count(kept),
+        "avg_km_to_border_1m": F.avg("distance_km")}, count_col="near_boundary_count_1m")
     peak = peak_borders.select(F.col("plate").alias("_pp"), F.col("neighbor_plate").alias("_pn"),
                                F.col("total_occurrences").alias("total_earthquakes_peak_year"))
     j = agg.join(F.broadcast(peak), (agg["plate_name"] == peak["_pp"]) &
