@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from seisflow.functions import geo
 from seisflow.operators import polygons
@@ -164,8 +165,11 @@ def shared_border_parts(outlines: DataFrame, grid_deg: float = EDGE_GRID_DEGREES
         (s["x2"] - s["x1"]) * (s["x2"] - s["x1"]) + (s["y2"] - s["y1"]) * (s["y2"] - s["y1"])))
     lone = F.filter("_pts", lambda p: ~F.exists("segments", lambda s: geo.on_segment(
         s, p["x"], p["y"])))
+    # One row per touching pair: bounded by the outline table, reused by every
+    # border report, so it is kept once computed.
     return touching.select("rec_a", "rec_b", "plate", "neighbor_plate", "segments",
-                           lone.alias("points"), seg_len.alias("border_length_deg"))
+                           lone.alias("points"), seg_len.alias("border_length_deg")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def border_line_work(parts: DataFrame) -> DataFrame:
@@ -194,15 +198,20 @@ def nearest_border(points: DataFrame, line_work: DataFrame, px: str, py: str,
                                .alias("_cands")), max_rows)
     j = points.join(per_plate, points[plate_col] == per_plate["_key"], "left")
     x, y = F.col(px), F.col(py)
-
-    def score(c: Column) -> Column:
-        cp = geo.closest_point(c["lines"], x, y)
-        d = geo.sphere_km(x, y, cp["x"], cp["y"])
-        return F.struct(F.round(d, 6).alias("d6"), c["plate"].alias("plate"),
-                        c["neighbor_plate"].alias("neighbor_plate"), d.alias("distance_km"))
-
-    best = F.array_min(F.transform("_cands", score))
-    return j.withColumn("best", best).drop("_key", "_cands")
+    # Staged so that each candidate's closest point is computed once: the
+    # array functions run interpreted, and a repeated sub-expression would be
+    # evaluated again for every reference.
+    closest = F.transform("_cands", lambda c: F.struct(
+        c["plate"].alias("plate"), c["neighbor_plate"].alias("neighbor_plate"),
+        geo.closest_point(c["lines"], x, y).alias("cp")))
+    dist = F.transform(F.col("_closest"), lambda c: F.struct(
+        c["plate"].alias("plate"), c["neighbor_plate"].alias("neighbor_plate"),
+        geo.sphere_km(x, y, c["cp"]["x"], c["cp"]["y"]).alias("d")))
+    best = F.array_min(F.transform(F.col("_dist"), lambda c: F.struct(
+        F.round(c["d"], 6).alias("d6"), c["plate"].alias("plate"),
+        c["neighbor_plate"].alias("neighbor_plate"), c["d"].alias("distance_km"))))
+    return (j.withColumn("_closest", closest).withColumn("_dist", dist)
+             .withColumn("best", best).drop("_key", "_cands", "_closest", "_dist"))
 
 
 def borders_within(points: DataFrame, line_work: DataFrame, px: str, py: str,
@@ -215,13 +224,14 @@ def borders_within(points: DataFrame, line_work: DataFrame, px: str, py: str,
                                        .alias("_cands")), max_rows)
     j = points.join(lw, points[plate_col] == lw["plate"]).drop(lw["plate"])
     x, y = F.col(px), F.col(py)
-
-    def score(c: Column) -> Column:
-        cp = geo.closest_point(c["lines"], x, y)
-        return F.struct(c["neighbor_plate"].alias("neighbor_plate"),
-                        geo.sphere_km(x, y, cp["x"], cp["y"]).alias("distance_km"))
-
-    near = F.filter(F.transform("_cands", score), lambda s: s["distance_km"] < limit_km)
-    return (j.withColumn("_n", F.explode(near)).drop("_cands")
+    closest = F.transform("_cands", lambda c: F.struct(
+        c["neighbor_plate"].alias("neighbor_plate"),
+        geo.closest_point(c["lines"], x, y).alias("cp")))
+    scored = F.transform(F.col("_closest"), lambda c: F.struct(
+        c["neighbor_plate"].alias("neighbor_plate"),
+        geo.sphere_km(x, y, c["cp"]["x"], c["cp"]["y"]).alias("distance_km")))
+    near = F.filter(F.col("_scored"), lambda s: s["distance_km"] < limit_km)
+    return (j.withColumn("_closest", closest).withColumn("_scored", scored)
+             .withColumn("_n", F.explode(near)).drop("_cands", "_closest", "_scored")
              .withColumn("neighbor_plate", F.col("_n.neighbor_plate"))
              .withColumn("distance_km", F.col("_n.distance_km")).drop("_n"))

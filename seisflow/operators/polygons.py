@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from seisflow.functions import geo
 from seisflow.operators.relational import bounded_broadcast
@@ -48,14 +49,19 @@ def _well_formed(norm: Column) -> Column:
     return s.isin("POLYGONG", "MULTIPOLYGON(G)")
 
 
-def _clean_ring(ring: Column) -> Column:
-    """Drop consecutive repeated vertices, then close the ring if it is open."""
-    dedup = F.filter(ring, lambda v, i: (i == 0) | (v != F.get(ring, i - 1)))
-    return F.when(F.element_at(dedup, -1) != F.get(dedup, 0),
-                  F.concat(dedup, F.array(F.get(dedup, 0)))).otherwise(dedup)
+def _dedup_ring(ring: Column) -> Column:
+    """Drop consecutive repeated vertices (``ring`` must be a lambda variable)."""
+    return F.filter(ring, lambda v, i: (i == 0) | (v != F.get(ring, i - 1)))
 
 
-def parse_outlines(df: DataFrame, name_col: str = "plate_name", wkt_col: str = "wkt") -> DataFrame:
+def _close_ring(ring: Column) -> Column:
+    """Append the first vertex when the ring is open (``ring`` a lambda variable)."""
+    return F.when(F.element_at(ring, -1) != F.get(ring, 0),
+                  F.concat(ring, F.array(F.get(ring, 0)))).otherwise(ring)
+
+
+def parse_outlines(df: DataFrame, name_col: str = "plate_name", wkt_col: str = "wkt",
+                   keep: bool = True) -> DataFrame:
     """Parse and repair a table of POLYGON / MULTIPOLYGON text.
 
     Returns one row per input row with ``rec_id`` (a stable hash of name and
@@ -63,33 +69,43 @@ def parse_outlines(df: DataFrame, name_col: str = "plate_name", wkt_col: str = "
     ``rings`` (``array<array<array<struct<x,y>>>>``, cleaned; NULL when invalid).
     Invalid records (NULL text, text that does not parse, a ring with fewer
     than three distinct vertices) keep their row with an error message.
+
+    Each stage is its own projection and every nested step works on lambda
+    variables, so no large array expression is ever copied into several places.
+    With ``keep`` the result is persisted: an outline table has one row per
+    outline record (it does not grow with the events) and every spatial step
+    reads it several times, so it is parsed once and later plans start from
+    the cached rows instead of re-planning the parse.
     """
-    norm = _normalise(F.col(wkt_col))
+    text = df.select(
+        F.xxhash64(F.col(name_col), F.coalesce(F.col(wkt_col), F.lit(""))).alias("rec_id"),
+        F.col(name_col).alias("plate_name"),
+        F.col(wkt_col).isNull().alias("_missing"),
+        _normalise(F.col(wkt_col)).alias("_norm"))
+    checked = text.withColumn("_syntax_ok", _well_formed(F.col("_norm")))
+    norm = F.col("_norm")
     multi = norm.startswith("MULTIPOLYGON")
     inner = F.when(multi, F.regexp_replace(norm, r"^MULTIPOLYGON\(\(\(|\)\)\)$", "")).otherwise(
         F.regexp_replace(norm, r"^POLYGON\(\(|\)\)$", ""))
     parts_text = F.when(multi, F.split(inner, r"\)\),\(\(")).otherwise(F.array(inner))
-    parsed = F.transform(parts_text, lambda p: F.transform(
-        F.split(p, r"\),\("), lambda r: _clean_ring(F.transform(
-            F.split(r, ","), lambda v: F.struct(
-                F.split(v, " ").getItem(0).try_cast("double").alias("x"),
-                F.split(v, " ").getItem(1).try_cast("double").alias("y"))))))
-    staged = df.select(
-        F.xxhash64(F.col(name_col), F.coalesce(F.col(wkt_col), F.lit(""))).alias("rec_id"),
-        F.col(name_col).alias("plate_name"),
-        F.col(wkt_col).isNull().alias("_missing"),
-        F.when(F.col(wkt_col).isNotNull(), _well_formed(norm)).alias("_syntax_ok"),
-        F.when(F.col(wkt_col).isNotNull() & _well_formed(norm), parsed).alias("_rings"),
-    )
+    raw = checked.withColumn("_parts", F.when(F.col("_syntax_ok"), parts_text)).drop("_norm")
+    raw = raw.withColumn("_raw", F.transform("_parts", lambda p: F.transform(
+        F.split(p, r"\),\("), lambda r: F.transform(F.split(r, ","), lambda v: F.struct(
+            F.split(v, " ").getItem(0).try_cast("double").alias("x"),
+            F.split(v, " ").getItem(1).try_cast("double").alias("y")))))).drop("_parts")
+    deduped = raw.withColumn("_dedup", F.transform(
+        "_raw", lambda p: F.transform(p, _dedup_ring))).drop("_raw")
+    closed = deduped.withColumn("_rings", F.transform(
+        "_dedup", lambda p: F.transform(p, _close_ring))).drop("_dedup")
     too_small = F.exists(F.flatten(F.col("_rings")), lambda r: F.size(F.array_distinct(r)) < 3)
     error = (
         F.when(F.col("_missing"), F.lit("missing outline text"))
         .when(~F.col("_syntax_ok"), F.lit("malformed outline text"))
         .when(too_small, F.lit("ring with fewer than 3 distinct vertices"))
     )
-    staged = staged.withColumn("error", error)
+    staged = closed.withColumn("error", error)
     valid = F.col("error").isNull()
-    return staged.select(
+    out = staged.select(
         "rec_id", "plate_name", valid.alias("valid"),
         F.when(valid, F.size("_rings")).cast("int").alias("parts"),
         F.when(valid, F.aggregate(F.col("_rings"), F.lit(0),
@@ -97,6 +113,7 @@ def parse_outlines(df: DataFrame, name_col: str = "plate_name", wkt_col: str = "
         F.when(valid, F.col("_rings")).alias("rings"),
         "error",
     )
+    return out.persist(StorageLevel.MEMORY_AND_DISK) if keep else out
 
 
 def ring_edges(rings: Column) -> Column:
@@ -178,9 +195,12 @@ def boundary_distance(located: DataFrame, outlines: DataFrame, px: str, py: str,
         with_edges(outlines).select(F.col("rec_id").alias("_rid"),
                                     F.col("edges").alias("_edges")), max_outline_rows)
     j = located.join(recs, located[rec_col] == recs["_rid"], "left")
-    c = geo.closest_point(F.col("_edges"), F.col(px), F.col(py))
-    return j.withColumn(out_col, geo.sphere_km(F.col(px), F.col(py), c["x"], c["y"])) \
-            .drop("_rid", "_edges")
+    # The closest point is its own column so the distance reads it instead of
+    # re-evaluating the array expression for each coordinate it uses.
+    j = j.withColumn("_cp", geo.closest_point(F.col("_edges"), F.col(px), F.col(py)))
+    return j.withColumn(out_col, geo.sphere_km(F.col(px), F.col(py), F.col("_cp.x"),
+                                               F.col("_cp.y"))) \
+            .drop("_rid", "_edges", "_cp")
 
 
 def even_odd_area(outlines: DataFrame) -> DataFrame:
