@@ -181,7 +181,7 @@ def border_line_work(parts: DataFrame) -> DataFrame:
 
 def nearest_border(points: DataFrame, line_work: DataFrame, px: str, py: str,
                    plate_col: str = "plate_name", symmetric: bool = False,
-                   max_rows: int = 1_000_000) -> DataFrame:
+                   max_segments: int = 2_000_000) -> DataFrame:
     """Adds ``best``: the nearest border of the row's plate as
     ``struct<d6, plate, neighbor_plate, distance_km>`` (d6 the distance rounded
     to 1e-6 km, the comparison key). Candidates are border rows whose ``plate``
@@ -195,7 +195,8 @@ def nearest_border(points: DataFrame, line_work: DataFrame, px: str, py: str,
                                              "neighbor_plate", "lines"))
     per_plate = bounded_broadcast(
         lw.groupBy("_key").agg(F.collect_list(F.struct("plate", "neighbor_plate", "lines"))
-                               .alias("_cands")), max_rows)
+                               .alias("_cands")), max_segments,
+        F.aggregate("_cands", F.lit(0), lambda a, c: a + F.size(c["lines"])))
     j = points.join(per_plate, points[plate_col] == per_plate["_key"], "left")
     x, y = F.col(px), F.col(py)
     # Staged so that each candidate's closest point is computed once: the
@@ -216,12 +217,13 @@ def nearest_border(points: DataFrame, line_work: DataFrame, px: str, py: str,
 
 def borders_within(points: DataFrame, line_work: DataFrame, px: str, py: str,
                    limit_km: float, plate_col: str = "plate_name",
-                   max_rows: int = 1_000_000) -> DataFrame:
+                   max_segments: int = 2_000_000) -> DataFrame:
     """One row per point and border of its plate lying under ``limit_km``, with
     ``neighbor_plate`` and ``distance_km``."""
     lw = bounded_broadcast(
         line_work.groupBy("plate").agg(F.collect_list(F.struct("neighbor_plate", "lines"))
-                                       .alias("_cands")), max_rows)
+                                       .alias("_cands")), max_segments,
+        F.aggregate("_cands", F.lit(0), lambda a, c: a + F.size(c["lines"])))
     j = points.join(lw, points[plate_col] == lw["plate"]).drop(lw["plate"])
     x, y = F.col(px), F.col(py)
     closest = F.transform("_cands", lambda c: F.struct(

@@ -166,7 +166,7 @@ def strip_index(outlines: DataFrame, strip_deg: float = STRIP_DEGREES) -> DataFr
 
 def locate_points(points: DataFrame, outlines: DataFrame, px: str, py: str,
                   mode: str = "covers", strip_deg: float = STRIP_DEGREES,
-                  keep_rec_id: bool = False, max_index_rows: int = 1_000_000) -> DataFrame:
+                  keep_rec_id: bool = False, max_index_edges: int = 2_000_000) -> DataFrame:
     """Left point-in-polygon join.
 
     ``mode="covers"`` includes the boundary (a point on a shared edge gets one
@@ -175,7 +175,8 @@ def locate_points(points: DataFrame, outlines: DataFrame, px: str, py: str,
     one row with a NULL ``plate_name``. ``px``/``py`` are double columns.
     """
     test = geo.covers_point if mode == "covers" else geo.contains_point
-    index = bounded_broadcast(strip_index(outlines, strip_deg), max_index_rows)
+    index = bounded_broadcast(strip_index(outlines, strip_deg), max_index_edges,
+                              F.aggregate("cands", F.lit(0), lambda a, c: a + F.size(c["edges"])))
     x, y = F.col(px), F.col(py)
     joined = points.join(index, F.floor(y / strip_deg) == index["strip"], "left")
     hits = F.filter(F.col("cands"), lambda c: test(c["edges"], x, y))
@@ -188,12 +189,13 @@ def locate_points(points: DataFrame, outlines: DataFrame, px: str, py: str,
 
 def boundary_distance(located: DataFrame, outlines: DataFrame, px: str, py: str,
                       rec_col: str = "rec_id", out_col: str = "distance_km",
-                      max_outline_rows: int = 1_000_000) -> DataFrame:
+                      max_outline_edges: int = 2_000_000) -> DataFrame:
     """Great-circle km from each point to the planar-closest point of its own
     record's boundary (all rings); NULL without a record. Broadcast, no shuffle."""
     recs = bounded_broadcast(
         with_edges(outlines).select(F.col("rec_id").alias("_rid"),
-                                    F.col("edges").alias("_edges")), max_outline_rows)
+                                    F.col("edges").alias("_edges")), max_outline_edges,
+        F.size("_edges"))
     j = located.join(recs, located[rec_col] == recs["_rid"], "left")
     # The closest point is its own column so the distance reads it instead of
     # re-evaluating the array expression for each coordinate it uses.

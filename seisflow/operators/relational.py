@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_units: int, weight: Column | None = None) -> DataFrame:
+    """Broadcast ``df`` only after checking its size: at most ``max_units`` rows,
+    or, with ``weight`` (for example the length of an array column), at most
+    that many units in total.
 
     The side is persisted first so the check and the join share one
     computation. Beyond the bound the DataFrame is returned unhinted and Spark
-    plans an ordinary shuffle join.
+    plans an ordinary shuffle join on the same keys.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
+    size = kept.count() if weight is None else \
+        (kept.agg(F.sum(weight)).first()[0] or 0)
+    if size <= max_units:
         return F.broadcast(kept)
     return kept
 

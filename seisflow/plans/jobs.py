@@ -118,12 +118,15 @@ def job_reports(spark: SparkSession, quakes_path: str, borders_path: str, write:
                 read_back: Callable[[str], DataFrame]) -> DataFrame:
     """Compute the eleven reports from the prepared tables and publish each one.
 
-    The prepared events are persisted once for the eleven reports. Returns one
-    row per published table with the row count read back from the sink.
+    The events are not cached: each report reads only the columns and rows it
+    needs from the Parquet table (pruned and pushed down at the scan), which
+    stays cheap however large the table grows. The border table is small and is
+    kept. Returns one row per published table with the row count read back
+    from the sink.
     """
     use_utc(spark)
-    quakes = spark.read.parquet(quakes_path).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = spark.read.parquet(borders_path)
+    quakes = spark.read.parquet(quakes_path)
+    parts = spark.read.parquet(borders_path).persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
     try:
         for i, (name, df) in enumerate(report_frames(quakes, parts).items()):
@@ -131,7 +134,7 @@ def job_reports(spark: SparkSession, quakes_path: str, borders_path: str, write:
             write(df, table)
             counts.append((table, read_back(table).count()))
     finally:
-        quakes.unpersist()
+        parts.unpersist()
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
