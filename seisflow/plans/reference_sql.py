@@ -164,3 +164,235 @@ FROM p
 WHERE day_diff BETWEEN -3 AND 7 AND distance_km <= 100
 GROUP BY day_diff
 """
+
+
+# ---------------------------------------------------------------------------
+# The same reports from the raw tables (views quake_catalog and plate_shapes):
+# cleaning, outline parsing and even-odd location written independently in
+# DuckDB SQL. Location is a range join of events to the edges spanning their
+# latitude, with on-edge and ray-crossing tests per (event row, outline).
+
+RAW_LOCATED_QUAKES_CTES = r"""
+raw AS (
+  SELECT *, ROW_NUMBER() OVER () AS rid FROM quake_catalog
+),
+clean AS (
+  SELECT rid, id,
+         CASE WHEN regexp_matches(trim(time), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$')
+              THEN timezone('UTC', TRY_CAST(trim(time) AS TIMESTAMPTZ))
+              ELSE TRY_CAST(trim(time) AS TIMESTAMP) END AS time,
+         TRY_CAST(trim(latitude) AS FLOAT) AS latitude,
+         TRY_CAST(trim(longitude) AS FLOAT) AS longitude,
+         TRY_CAST(trim(depth) AS FLOAT) AS depth,
+         TRY_CAST(trim(mag) AS FLOAT) AS magnitude,
+         magType AS magnitude_type,
+         TRY_CAST(trunc(TRY_CAST(trim(nst) AS DOUBLE)) AS INTEGER) AS num_stations,
+         type,
+         TRY_CAST(trim(horizontalError) AS FLOAT) AS horizontal_error,
+         TRY_CAST(trim(depthError) AS FLOAT) AS depth_error,
+         TRY_CAST(trim(magError) AS FLOAT) AS magnitude_error,
+         place
+  FROM raw
+),
+norm AS (
+  SELECT ROW_NUMBER() OVER () AS rec, plate_name,
+         regexp_replace(regexp_replace(upper(trim(wkt)), '\s+', ' ', 'g'),
+                        ' ?([(),]) ?', '\1', 'g') AS t
+  FROM plate_shapes WHERE wkt IS NOT NULL
+),
+shape AS (
+  SELECT rec, plate_name, t,
+         regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+           regexp_replace(t, '[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)? [-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?', 'P', 'g'),
+           ',P', '', 'g'), '\(P\)', 'R', 'g'), ',R', '', 'g'), '\(R\)', 'G', 'g'), ',G', '', 'g') AS skeleton
+  FROM norm
+),
+parts AS (
+  SELECT rec, plate_name,
+         CASE WHEN t LIKE 'MULTIPOLYGON%'
+              THEN string_split_regex(regexp_replace(t, '^MULTIPOLYGON\(\(\(|\)\)\)$', '', 'g'), '\)\),\(\(')
+              ELSE [regexp_replace(t, '^POLYGON\(\(|\)\)$', '', 'g')] END AS ps
+  FROM shape WHERE skeleton IN ('POLYGONG', 'MULTIPOLYGON(G)')
+),
+rings_raw AS (
+  SELECT rec, plate_name, UNNEST(string_split_regex(p, '\),\(')) AS ring_text
+  FROM (SELECT rec, plate_name, UNNEST(ps) AS p FROM parts)
+),
+rings AS (
+  SELECT rec, plate_name,
+         list_transform(string_split(ring_text, ','), lambda v: {
+           'x': TRY_CAST(split_part(v, ' ', 1) AS DOUBLE),
+           'y': TRY_CAST(split_part(v, ' ', 2) AS DOUBLE)}) AS vs
+  FROM rings_raw
+),
+dedup AS (
+  SELECT rec, plate_name, list_filter(vs, lambda v, i: i = 1 OR v != vs[i - 1]) AS vs
+  FROM rings
+),
+closed AS (
+  SELECT rec, plate_name,
+         CASE WHEN vs[-1] != vs[1] THEN list_append(vs, vs[1]) ELSE vs END AS vs
+  FROM dedup
+),
+valid_recs AS (
+  SELECT rec FROM closed GROUP BY rec
+  HAVING bool_and(len(list_distinct(vs)) >= 3)
+),
+edges AS (
+  SELECT c.rec, c.plate_name, c.vs[k].x AS x1, c.vs[k].y AS y1,
+         c.vs[k + 1].x AS x2, c.vs[k + 1].y AS y2
+  FROM (SELECT c.*, UNNEST(range(1, len(c.vs))) AS k
+        FROM closed c JOIN valid_recs USING (rec)) c
+),
+pts AS (
+  SELECT rid, CAST(longitude AS DOUBLE) AS px, CAST(latitude AS DOUBLE) AS py
+  FROM clean WHERE longitude IS NOT NULL AND latitude IS NOT NULL
+),
+tests AS (
+  SELECT p.rid, e.rec, e.plate_name,
+         bool_or((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) = 0
+                 AND px BETWEEN least(x1, x2) AND greatest(x1, x2)
+                 AND py BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge,
+         SUM(CASE WHEN (y1 > py) != (y2 > py)
+                   AND (((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)) > 0) = (y2 > y1)
+                  THEN 1 ELSE 0 END) AS crossings
+  FROM pts p JOIN edges e ON p.py >= least(e.y1, e.y2) AND p.py <= greatest(e.y1, e.y2)
+  GROUP BY p.rid, e.rec, e.plate_name
+),
+covering AS (
+  SELECT rid, rec, plate_name FROM tests WHERE on_edge OR crossings % 2 = 1
+),
+nearest AS (
+  SELECT v.rid, v.rec,
+         arg_min({'x': cx, 'y': cy}, [d2, cx, cy]) AS cp
+  FROM (
+    SELECT cv.rid, cv.rec, p.px, p.py,
+           e.x1 + t * (e.x2 - e.x1) AS cx, e.y1 + t * (e.y2 - e.y1) AS cy,
+           power(p.px - (e.x1 + t * (e.x2 - e.x1)), 2) + power(p.py - (e.y1 + t * (e.y2 - e.y1)), 2) AS d2
+    FROM covering cv JOIN pts p USING (rid) JOIN edges e ON e.rec = cv.rec,
+         LATERAL (SELECT CASE WHEN power(e.x2 - e.x1, 2) + power(e.y2 - e.y1, 2) > 0
+                              THEN least(1.0, greatest(0.0,
+                                   ((p.px - e.x1) * (e.x2 - e.x1) + (p.py - e.y1) * (e.y2 - e.y1))
+                                   / (power(e.x2 - e.x1, 2) + power(e.y2 - e.y1, 2))))
+                              ELSE 0.0 END AS t)
+  ) v
+  GROUP BY v.rid, v.rec
+),
+quakes AS (
+  SELECT c.id, c.time, c.latitude, c.longitude, c.depth, c.magnitude, c.magnitude_type,
+         c.num_stations, c.type, c.horizontal_error, c.depth_error, c.magnitude_error, c.place,
+         cv.plate_name,
+         CASE WHEN cv.rec IS NOT NULL THEN
+           2 * 6371.008 * ASIN(SQRT(LEAST(1.0,
+             POWER(SIN((RADIANS(n.cp.y) - RADIANS(CAST(c.latitude AS DOUBLE))) / 2), 2) +
+             COS(RADIANS(CAST(c.latitude AS DOUBLE))) * COS(RADIANS(n.cp.y)) *
+             POWER(SIN((RADIANS(n.cp.x) - RADIANS(CAST(c.longitude AS DOUBLE))) / 2), 2))))
+         END AS distance_km
+  FROM clean c
+  LEFT JOIN covering cv ON cv.rid = c.rid
+  LEFT JOIN nearest n ON n.rid = cv.rid AND n.rec = cv.rec
+)
+"""
+
+
+def from_raw(report_sql: str) -> str:
+    """A report statement over ``quakes`` rewritten to start from the raw tables."""
+    return f"WITH {RAW_LOCATED_QUAKES_CTES} SELECT * FROM ({report_sql}) AS report"
+
+
+CLEAN_CATALOG_SQL = (
+    "WITH " + RAW_LOCATED_QUAKES_CTES.split("norm AS (")[0].rstrip().rstrip(",") +
+    " SELECT id, time, latitude, longitude, depth, magnitude, magnitude_type, num_stations,"
+    " type, horizontal_error, depth_error, magnitude_error, place FROM clean")
+
+VIEW_AFTERSHOCK_CURVE_SQL = f"""
+SELECT * FROM ({AFTERSHOCK_EVOLUTION_SQL}) AS a WHERE day_diff < 6
+"""
+
+VIEW_SEASON_TOTALS_SQL = f"""
+SELECT season, CAST(SUM(total_occurrences) AS BIGINT) AS total_season_occurrences,
+       AVG(average_magnitude) AS average_season_magnitude
+FROM ({SEASONAL_PLATE_ACTIVITY_SQL}) AS s GROUP BY season
+"""
+
+VIEW_EXPLOSION_SERIES_SQL = YEARLY_EXPLOSION_COUNTS_SQL
+
+LATE_MESSAGES_SQL = r"""
+WITH m AS (
+  SELECT partition, "offset", timezone('UTC', timestamp) AS ts,
+         ROW_NUMBER() OVER () AS pos
+  FROM tsunami_messages
+), w AS (
+  SELECT *, MAX(ts) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              - INTERVAL 10 SECOND AS watermark,
+         time_bucket(INTERVAL 1 MINUTE, ts) AS window_start
+  FROM m
+)
+SELECT partition, "offset", ts AS timestamp, window_start, watermark
+FROM w WHERE window_start + INTERVAL 1 MINUTE <= watermark
+"""
+
+MINUTE_COUNTS_SQL = r"""
+WITH m AS (
+  SELECT timezone('UTC', timestamp) AS ts, ROW_NUMBER() OVER () AS pos FROM tsunami_messages
+), w AS (
+  SELECT *, MAX(ts) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              - INTERVAL 10 SECOND AS watermark,
+         time_bucket(INTERVAL 1 MINUTE, ts) AS window_start
+  FROM m
+)
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, COUNT(*) AS message_count
+FROM w WHERE watermark IS NULL OR window_start + INTERVAL 1 MINUTE > watermark
+GROUP BY window_start
+"""
+
+LATEST_VERSIONS_SQL = r"""
+WITH c AS (
+  SELECT id,
+         CASE WHEN regexp_matches(trim(updated), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$')
+              THEN timezone('UTC', TRY_CAST(trim(updated) AS TIMESTAMPTZ))
+              ELSE TRY_CAST(trim(updated) AS TIMESTAMP) END AS updated,
+         CASE WHEN regexp_matches(trim(time), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$')
+              THEN timezone('UTC', TRY_CAST(trim(time) AS TIMESTAMPTZ))
+              ELSE TRY_CAST(trim(time) AS TIMESTAMP) END AS time,
+         TRY_CAST(trim(latitude) AS FLOAT) AS latitude,
+         TRY_CAST(trim(longitude) AS FLOAT) AS longitude,
+         TRY_CAST(trim(depth) AS FLOAT) AS depth,
+         TRY_CAST(trim(mag) AS FLOAT) AS magnitude,
+         magType AS magnitude_type,
+         TRY_CAST(trunc(TRY_CAST(trim(nst) AS DOUBLE)) AS INTEGER) AS num_stations,
+         type,
+         TRY_CAST(trim(horizontalError) AS FLOAT) AS horizontal_error,
+         TRY_CAST(trim(depthError) AS FLOAT) AS depth_error,
+         TRY_CAST(trim(magError) AS FLOAT) AS magnitude_error,
+         place
+  FROM quake_catalog
+), r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY updated DESC NULLS LAST) AS rn FROM c
+)
+SELECT id, updated, time, latitude, longitude, depth, magnitude, magnitude_type, num_stations,
+       type, horizontal_error, depth_error, magnitude_error, place
+FROM r WHERE rn = 1
+"""
+
+
+# Statements over the raw tables, by the name of the query they check.
+RAW_TABLE_SQL = {
+    "clean_catalog": CLEAN_CATALOG_SQL,
+    "catalog_latest_versions": LATEST_VERSIONS_SQL,
+    "plate_statistics": from_raw(PLATE_STATISTICS_SQL),
+    "yearly_explosion_counts": from_raw(YEARLY_EXPLOSION_COUNTS_SQL),
+    "decade_magnitude_distribution": from_raw(DECADE_MAGNITUDE_DISTRIBUTION_SQL),
+    "century_extreme_earthquakes": from_raw(CENTURY_EXTREME_EARTHQUAKES_SQL),
+    "seasonal_plate_activity": from_raw(SEASONAL_PLATE_ACTIVITY_SQL),
+    "magnitude_distance_to_plate_boundary": from_raw(MAGNITUDE_DISTANCE_TO_PLATE_BOUNDARY_SQL),
+    "stations_error_analysis": from_raw(STATIONS_ERROR_ANALYSIS_SQL),
+    "measurement_quality_over_decades": from_raw(MEASUREMENT_QUALITY_OVER_DECADES_SQL),
+    "magnitude_method_comparison": from_raw(MAGNITUDE_METHOD_COMPARISON_SQL),
+    "aftershock_evolution": from_raw(AFTERSHOCK_EVOLUTION_SQL),
+    "view_aftershock_curve": from_raw(VIEW_AFTERSHOCK_CURVE_SQL),
+    "view_season_totals": from_raw(VIEW_SEASON_TOTALS_SQL),
+    "view_explosion_series": from_raw(VIEW_EXPLOSION_SERIES_SQL),
+    "stream_late_messages": LATE_MESSAGES_SQL,
+    "tsunami_minute_counts": MINUTE_COUNTS_SQL,
+}
