@@ -79,6 +79,21 @@ def closest_point(edges: Column, px: Column, py: Column) -> Column:
     return F.array_min(F.transform(edges, lambda e: closest_on_segment(e, px, py)))
 
 
+def squared_distances(edges: Column, px: Column, py: Column) -> Column:
+    """``array<double>``: squared planar distance from the point to each segment.
+
+    A primitive array, so picking the nearest segment is a plain ``array_min``
+    instead of an ordering of structs.
+    """
+    return F.transform(edges, lambda e: closest_on_segment(e, px, py)["d2"])
+
+
+def nearest_segment(edges: Column, d2s: Column) -> Column:
+    """The segment with the smallest squared distance (the first one on ties);
+    ``d2s`` must be a column already holding :func:`squared_distances`."""
+    return F.element_at(edges, F.array_position(d2s, F.array_min(d2s)).cast("int"))
+
+
 def sphere_km(x1: Column, y1: Column, x2: Column, y2: Column,
               radius_m: float = EARTH_RADIUS_M) -> Column:
     """Great-circle distance in km between two lon/lat points (haversine).

@@ -17,7 +17,7 @@ from pyspark.storagelevel import StorageLevel
 
 from seisflow.functions import geo
 from seisflow.operators import polygons
-from seisflow.operators.relational import bounded_broadcast
+from seisflow.operators.relational import bounded_broadcast, with_computed
 
 # Grid cell size for pairing edges, in degrees.
 EDGE_GRID_DEGREES = 10.0
@@ -211,8 +211,8 @@ def nearest_border(points: DataFrame, line_work: DataFrame, px: str, py: str,
     best = F.array_min(F.transform(F.col("_dist"), lambda c: F.struct(
         F.round(c["d"], 6).alias("d6"), c["plate"].alias("plate"),
         c["neighbor_plate"].alias("neighbor_plate"), c["d"].alias("distance_km"))))
-    return (j.withColumn("_closest", closest).withColumn("_dist", dist)
-             .withColumn("best", best).drop("_key", "_cands", "_closest", "_dist"))
+    staged = j.withColumn("_closest", closest).withColumn("_dist", dist)
+    return with_computed(staged, {"best": best}).drop("_key", "_cands", "_closest", "_dist")
 
 
 def borders_within(points: DataFrame, line_work: DataFrame, px: str, py: str,
@@ -233,7 +233,7 @@ def borders_within(points: DataFrame, line_work: DataFrame, px: str, py: str,
         c["neighbor_plate"].alias("neighbor_plate"),
         geo.sphere_km(x, y, c["cp"]["x"], c["cp"]["y"]).alias("distance_km")))
     near = F.filter(F.col("_scored"), lambda s: s["distance_km"] < limit_km)
-    return (j.withColumn("_closest", closest).withColumn("_scored", scored)
-             .withColumn("_n", F.explode(near)).drop("_cands", "_closest", "_scored")
+    staged = j.withColumn("_closest", closest).withColumn("_scored", scored)
+    return (staged.withColumn("_n", F.explode(near)).drop("_cands", "_closest", "_scored")
              .withColumn("neighbor_plate", F.col("_n.neighbor_plate"))
              .withColumn("distance_km", F.col("_n.distance_km")).drop("_n"))

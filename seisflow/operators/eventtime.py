@@ -38,6 +38,25 @@ def running_max_before(df: DataFrame, value_col: str, part_col: str, pos_col: st
             .drop("_chunk", "_prior", "_inner"))
 
 
+def running_sum(df: DataFrame, value_col: str, part_col: str, pos_col: str, out: str,
+                inclusive: bool = True, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Adds ``out``: the sum of ``value_col`` over rows up to (``inclusive``) or
+    strictly before each row in (``part_col``, ``pos_col``) order, with the same
+    two-level scan as :func:`running_max_before`."""
+    staged = df.withColumn("_chunk", F.floor(F.col(pos_col) / chunk_rows))
+    chunks = (staged.groupBy(part_col, "_chunk").agg(F.sum(value_col).alias("_csum"))
+              .withColumn("_prior", F.coalesce(F.sum("_csum").over(
+                  Window.orderBy(part_col, "_chunk")
+                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .select(part_col, "_chunk", "_prior"))
+    inner = Window.partitionBy(part_col, "_chunk").orderBy(pos_col) \
+        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    staged = staged.withColumn("_inner", F.coalesce(F.sum(value_col).over(inner), F.lit(0)))
+    return (staged.join(chunks, [part_col, "_chunk"], "left")
+            .withColumn(out, F.col("_prior") + F.col("_inner"))
+            .drop("_chunk", "_prior", "_inner"))
+
+
 def minute_window(ts: Column, size: str = "1 minute") -> Column:
     """Tumbling window struct ``<start, end>`` aligned to whole UTC units."""
     return F.window(ts, size)

@@ -32,6 +32,34 @@ def bounded_broadcast(df: DataFrame, max_units: int, weight: Column | None = Non
     return kept
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Make sure CPU-heavy row work can use every core.
+
+    A small input (one file with one row group) scans as a single partition,
+    and everything map-side after it would run in one task. When the plan has
+    fewer partitions than the cluster's default parallelism (or
+    ``min_partitions``), the rows are dealt round-robin across that many; a
+    large input already has enough partitions and is left as it is.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
+def with_computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add expensive computed columns that are evaluated exactly once per row.
+
+    The optimizer pushes a filter below the projection that defines a column
+    and substitutes the column's expression into the filter, so a filter such
+    as ``distance IS NOT NULL`` would evaluate the whole geometry a second
+    time. Columns produced by a one-row generator (``inline`` of a one-element
+    array) are not substituted: later filters read the computed values.
+    """
+    row = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def _order(c: Column | str, descending: bool, nulls_last: bool = True) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     if descending:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seisflow.functions import columns as C
 from seisflow.functions import geo
 from seisflow.operators import polygons
+from seisflow.operators.relational import spread
 
 # The thirteen clean catalogue columns, in output order.
 CLEAN_COLUMNS = [
@@ -25,7 +26,7 @@ def clean_catalog(raw: DataFrame, with_point: bool = True,
     UTC. With ``with_point`` a ``location_geometry`` point is added, NULL when a
     coordinate is missing; ``carry`` lists extra columns passed through.
     """
-    out = raw.select(
+    out = spread(raw).select(
         F.col("id"),
         C.parse_time("time").alias("time"),
         C.lenient_float("latitude").alias("latitude"),

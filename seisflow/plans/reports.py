@@ -91,7 +91,10 @@ def seasonal_plate_activity(quakes: DataFrame) -> DataFrame:
 
 def magnitude_distance_to_plate_boundary(quakes: DataFrame) -> DataFrame:
     """Distance to the plate boundary per magnitude category."""
-    return (earthquakes(quakes)
+    # The distance is read through a generator so the NULL filter below cannot
+    # be rewritten into a second evaluation of the geometry that computes it.
+    q = R.with_computed(earthquakes(quakes), {"_dist": F.col("distance_km")})
+    return (q.drop("distance_km").withColumnRenamed("_dist", "distance_km")
             .filter(F.col("magnitude").isNotNull() & F.col("distance_km").isNotNull())
             .groupBy(C.band_label("magnitude", C.MAGNITUDE_CATEGORY_EDGES,
                                   C.MAGNITUDE_CATEGORY_LABELS,

@@ -3,8 +3,8 @@
 A live consumer advances its watermark between micro-batches, so a late record
 is dropped only if the records that made it late arrived in an earlier batch.
 Cutting the replay before every late record makes the micro-batch run
-reproduce record-at-a-time semantics exactly, while keeping batches as large
-as possible. Each segment is written as one file in arrival order, so within a
+reproduce record-at-a-time semantics exactly, for every report whatever rows it
+filters, while keeping batches as large as possible. Each segment is written as one file in arrival order, so within a
 batch a lifetime de-duplication meets the copies of an id in arrival order too
 (``cut_repeats`` also cuts before every repeated id, for sources that do not
 keep order inside a batch). Segment numbers are a
@@ -14,7 +14,7 @@ watermark, so nothing funnels through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seisflow.functions.columns import decode_json
@@ -30,35 +30,30 @@ def replay_segments(topic: DataFrame, id_expr=None, delay_seconds: int = 10,
                     window_size: str = "1 minute", cut_repeats: bool = False) -> DataFrame:
     """Adds ``_segment``: consecutive records that can share one micro-batch.
 
-    A new segment starts at every late record and every record whose id
+    A new segment starts at every record that is late under the all-records
+    watermark. A report that filters its rows first has a watermark no higher
+    than that one, so its late records are among these and each meets, as the
+    first record of its batch, exactly the maximum of its own earlier rows.
+    With ``cut_repeats`` a segment also starts at every record whose id
     (``id_expr``; by default the payload's ``ID``, NULL ids as one) appeared
     earlier.
     """
-    key = id_expr if id_expr is not None else decode_json(F.col("value"), ["ID"])["ID"]
-    flagged = ET.with_watermark_flags(topic.withColumn("_rid", key), "timestamp", *ORDER,
+    flagged = ET.with_watermark_flags(topic, "timestamp", *ORDER,
                                       delay_seconds=delay_seconds, window_size=window_size)
-    first = flagged.groupBy(F.col("_rid").alias("_frid")).agg(
-        F.min(F.struct(*ORDER)).alias("_first"))
-    seen = (flagged.join(first, F.col("_rid").eqNullSafe(F.col("_frid"))).drop("_frid")
-            .withColumn("_repeat", F.struct(*ORDER) != F.col("_first")))
-    cut = ((F.col("late") | F.col("_repeat")) if cut_repeats else F.col("late")).cast("int")
-    staged = seen.withColumn("_cut", cut)
-    # Running count of cuts up to and including each record, chunked like the
-    # watermark scan: per-chunk sums, a prefix over the small chunk table, and
-    # a running sum inside each chunk.
-    chunk = F.floor(F.col("_pos") / ET.CHUNK_ROWS)
-    staged = staged.withColumn("_chunk", chunk)
-    sums = (staged.groupBy("_file", "_chunk").agg(F.sum("_cut").alias("_csum"))
-            .withColumn("_before", F.coalesce(F.sum("_csum").over(
-                Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0)))
-            .select("_file", "_chunk", "_before"))
-    inner = F.sum("_cut").over(Window.partitionBy("_file", "_chunk").orderBy("_pos")
-                               .rowsBetween(Window.unboundedPreceding, 0))
-    return (staged.withColumn("_inner", inner).join(sums, ["_file", "_chunk"])
-            .withColumn("_segment", (F.col("_before") + F.col("_inner")).cast("long"))
-            .drop("_chunk", "_before", "_inner", "_cut", "_first", "_repeat", "_rid",
-                  "window", "watermark", "late"))
+    cut = F.col("late")
+    if cut_repeats:
+        key = id_expr if id_expr is not None else decode_json(F.col("value"), ["ID"])["ID"]
+        flagged = flagged.withColumn("_rid", key)
+        first = flagged.groupBy(F.col("_rid").alias("_frid")).agg(
+            F.min(F.struct(*ORDER)).alias("_first"))
+        flagged = (flagged.join(first, F.col("_rid").eqNullSafe(F.col("_frid")))
+                   .drop("_frid", "_rid")
+                   .withColumn("_repeat", F.struct(*ORDER) != F.col("_first")).drop("_first"))
+        cut = cut | F.col("_repeat")
+    segs = ET.running_sum(flagged.withColumn("_cut", cut.cast("int")), "_cut", *ORDER,
+                          "_segment", inclusive=True)
+    return segs.withColumn("_segment", F.col("_segment").cast("long")).drop(
+        "_cut", "_repeat", "window", "watermark", "late")
 
 
 def envelope(df: DataFrame) -> DataFrame:
