@@ -396,3 +396,87 @@ RAW_TABLE_SQL = {
     "stream_late_messages": LATE_MESSAGES_SQL,
     "tsunami_minute_counts": MINUTE_COUNTS_SQL,
 }
+
+
+# Tsunami messages: payload fields by exact key, the per-record watermark rule.
+MESSAGES_CTES = r"""
+m AS (
+  SELECT partition, "offset", timezone('UTC', timestamp) AS ts,
+         ROW_NUMBER() OVER () AS pos,
+         CASE WHEN json_valid(decode(value)) THEN decode(value) END AS v
+  FROM tsunami_messages
+), p AS (
+  SELECT *, json_extract_string(v, '$.ID') AS id,
+         json_extract_string(v, '$.COUNTRY') AS country,
+         json_extract_string(v, '$.REGION') AS region,
+         json_extract_string(v, '$.CAUSE') AS cause,
+         json_extract_string(v, '$.DAMAGE_TOTAL_DESCRIPTION') AS damage,
+         json_extract_string(v, '$.HOUSES_TOTAL_DESCRIPTION') AS houses,
+         MAX(ts) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 10 SECOND AS watermark,
+         time_bucket(INTERVAL 1 MINUTE, ts) AS window_start
+  FROM m
+), kept AS (
+  SELECT * FROM p WHERE watermark IS NULL OR window_start + INTERVAL 1 MINUTE > watermark
+)
+"""
+
+COUNTRY_CAUSES_SQL = f"""
+WITH {MESSAGES_CTES}
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, country, cause,
+       COUNT(*) AS source_count
+FROM kept GROUP BY window_start, country, cause
+"""
+
+REGION_DAMAGE_SQL = f"""
+WITH {MESSAGES_CTES}, coded AS (
+  SELECT *,
+         list_position(['Limited (<$1 million)', 'Moderate (~$1 to $5 million)',
+                        'Severe (~$5 to $24 million)', 'Extreme (~$25 million or more)'],
+                       damage) AS d,
+         list_position(['Few (~1 to 50 houses)', 'Some (~51 to 100 houses)',
+                        'Many (~101 to 1000 houses)', 'Very Many (~1001 or more houses)'],
+                       houses) AS h
+  FROM kept
+), g AS (
+  SELECT window_start, region, COUNT(*) AS tsunami_count, COUNT(d) AS damage_reports,
+         CAST(FLOOR(AVG(d) + 0.5) AS INTEGER) AS dm, COUNT(h) AS house_reports,
+         CAST(FLOOR(AVG(h) + 0.5) AS INTEGER) AS hm
+  FROM coded GROUP BY window_start, region
+)
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, region, tsunami_count,
+       damage_reports,
+       ['Limited (<$1 million)', 'Moderate (~$1 to $5 million)',
+        'Severe (~$5 to $24 million)', 'Extreme (~$25 million or more)'][dm]
+         AS avg_damage_severity,
+       house_reports,
+       ['Few (~1 to 50 houses)', 'Some (~51 to 100 houses)',
+        'Many (~101 to 1000 houses)', 'Very Many (~1001 or more houses)'][hm]
+         AS avg_houses_severity
+FROM g
+"""
+
+DEDUP_MESSAGES_SQL = f"""
+WITH {MESSAGES_CTES}, r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY pos) AS rn FROM p
+)
+SELECT id, partition, "offset", ts AS timestamp FROM r WHERE rn = 1
+"""
+
+CAUSE_LEADERBOARD_SQL = f"""
+WITH {MESSAGES_CTES}, g AS (
+  SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, country, cause,
+         COUNT(*) AS source_count
+  FROM p GROUP BY window_start, country, cause
+)
+SELECT * FROM g
+ORDER BY source_count DESC, window_start, country NULLS LAST, cause NULLS LAST
+LIMIT 10
+"""
+
+RAW_TABLE_SQL.update({
+    "tsunami_country_causes": COUNTRY_CAUSES_SQL,
+    "tsunami_region_damage": REGION_DAMAGE_SQL,
+    "stream_dedup_messages": DEDUP_MESSAGES_SQL,
+    "tsunami_cause_leaderboard": CAUSE_LEADERBOARD_SQL,
+})
