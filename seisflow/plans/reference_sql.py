@@ -412,6 +412,9 @@ m AS (
          json_extract_string(v, '$.CAUSE') AS cause,
          json_extract_string(v, '$.DAMAGE_TOTAL_DESCRIPTION') AS damage,
          json_extract_string(v, '$.HOUSES_TOTAL_DESCRIPTION') AS houses,
+         TRY_CAST(trim(json_extract_string(v, '$.LATITUDE')) AS FLOAT) AS lat,
+         TRY_CAST(trim(json_extract_string(v, '$.LONGITUDE')) AS FLOAT) AS lon,
+         TRY_CAST(trim(json_extract_string(v, '$.TS_INTENSITY')) AS FLOAT) AS ts_intensity,
          MAX(ts) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
            - INTERVAL 10 SECOND AS watermark,
          time_bucket(INTERVAL 1 MINUTE, ts) AS window_start
@@ -480,3 +483,63 @@ RAW_TABLE_SQL.update({
     "stream_dedup_messages": DEDUP_MESSAGES_SQL,
     "tsunami_cause_leaderboard": CAUSE_LEADERBOARD_SQL,
 })
+
+
+# Messages located in the outline strictly containing their point.
+MESSAGE_PLATES_CTES = RAW_LOCATED_QUAKES_CTES.rstrip() + ",\n" + MESSAGES_CTES.strip() + r""",
+mtests AS (
+  SELECT q.pos, e.rec, e.plate_name,
+         bool_or((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) = 0
+                 AND px BETWEEN least(x1, x2) AND greatest(x1, x2)
+                 AND py BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge,
+         SUM(CASE WHEN (y1 > py) != (y2 > py)
+                   AND (((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)) > 0) = (y2 > y1)
+                  THEN 1 ELSE 0 END) AS crossings
+  FROM (SELECT pos, CAST(lon AS DOUBLE) AS px, CAST(lat AS DOUBLE) AS py FROM p
+        WHERE lat IS NOT NULL AND lon IS NOT NULL) q
+  JOIN edges e ON q.py >= least(e.y1, e.y2) AND q.py <= greatest(e.y1, e.y2)
+  GROUP BY q.pos, e.rec, e.plate_name
+),
+contained AS (
+  SELECT p.*, t.plate_name
+  FROM p LEFT JOIN (SELECT * FROM mtests WHERE NOT on_edge AND crossings % 2 = 1) t
+    ON t.pos = p.pos
+)
+"""
+
+PLATE_CONTAINED_SQL = f"""
+WITH {MESSAGE_PLATES_CTES}
+SELECT partition, "offset", id, plate_name FROM contained
+"""
+
+PLATE_INTENSITY_SQL = f"""
+WITH {MESSAGE_PLATES_CTES}
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, plate_name,
+       COUNT(*) AS tsunami_count, MAX(ts_intensity) AS max_intensity,
+       AVG(ts_intensity) AS avg_intensity
+FROM contained
+WHERE watermark IS NULL OR window_start + INTERVAL 1 MINUTE > watermark
+GROUP BY window_start, plate_name
+"""
+
+PLATE_INTENSITY_BACKFILL_SQL = f"""
+WITH {MESSAGE_PLATES_CTES}
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, plate_name,
+       COUNT(*) AS tsunami_count, MAX(ts_intensity) AS max_intensity,
+       AVG(ts_intensity) AS avg_intensity
+FROM contained
+GROUP BY window_start, plate_name
+"""
+
+INTENSITY_LEADERBOARD_SQL = f"""
+SELECT * FROM ({PLATE_INTENSITY_BACKFILL_SQL}) AS g
+ORDER BY tsunami_count DESC, window_start, plate_name NULLS LAST
+LIMIT 10
+"""
+
+RAW_TABLE_SQL.update({
+    "tsunami_plate_contained": PLATE_CONTAINED_SQL,
+    "tsunami_plate_intensity": PLATE_INTENSITY_SQL,
+    "tsunami_plate_intensity_backfill": PLATE_INTENSITY_BACKFILL_SQL,
+    "tsunami_intensity_leaderboard": INTENSITY_LEADERBOARD_SQL,
+})
