@@ -76,6 +76,7 @@ def test_ordinal_round_trip_and_rounding(spark):
 
 
 def test_decode_json_exact_keys(spark):
+    # Made-up payloads: a lower-case key and a deliberately truncated object.
     rows = [(b'{"ID": "1", "YEAR": "2000", "URL": "x"}',), (b'{"id": "2"}',), (b'{"ID": "3"',)]
     df = spark.createDataFrame(rows, "value binary")
     got = [(r["s"]["ID"] if r["s"] else None) for r in

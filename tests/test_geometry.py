@@ -22,6 +22,7 @@ SQUARE_WITH_HOLE = "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (4 4, 6 4, 6 6, 4 6,
 
 
 def test_parse_valid_and_invalid_records(spark):
+    # Made-up outlines; "trunc", "thin" and "none" are deliberately broken records.
     rows = [
         ("a", "polygon((0 0,1 0,1 1,0 1,0 0))"),
         ("open", "POLYGON ((0 0, 1 0, 1 1, 0 1))"),
