@@ -105,6 +105,25 @@ def min_support(count_col: Column, label_col: Column, labels: Sequence[str],
     return count_col >= need
 
 
+def extreme_row(df: DataFrame, key: str, value: str, tie: Sequence[Column],
+                keep: Sequence[str]) -> DataFrame:
+    """Per ``key``: the row with the largest ``value`` (NULLs last), ties broken
+    by ``tie`` ascending; returns ``key`` and the ``keep`` columns of that row.
+
+    The largest value per key is a hash aggregation of one number; only rows
+    holding it (found through a broadcast of that small per-key table) reach
+    the tie-break, which orders structs and so needs a sort-based aggregation.
+    The input itself is never sorted.
+    """
+    top = df.groupBy(key).agg(F.max(value).alias("_top"))
+    at_top = df.join(F.broadcast(top), df[key].eqNullSafe(top[key]) &
+                     df[value].eqNullSafe(top["_top"])).drop(top[key]).drop("_top")
+    pick = F.min(F.struct(*[t.alias(f"_t{i}") for i, t in enumerate(tie)],
+                          *[F.col(c).alias(f"_k_{c}") for c in keep]))
+    return (at_top.groupBy(key).agg(pick.alias("_p"))
+            .select(key, *[F.col(f"_p._k_{c}").alias(c) for c in keep]))
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first k rows under a total order (planned as TakeOrderedAndProject)."""
     return df.orderBy(*order).limit(k)

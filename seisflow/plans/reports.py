@@ -62,13 +62,12 @@ def century_extreme_earthquakes(quakes: DataFrame) -> DataFrame:
     q = earthquakes(quakes).withColumn("century", C.century_of("time"))
 
     def pick(value: str, prefix: str, out: str, key: str) -> DataFrame:
-        best = F.min_by(F.struct(value, "plate_name", "place"),
-                        F.struct(F.col(value).isNull(), -F.col(value),
-                                 F.col("id"), F.col("plate_name").isNull(), F.col("plate_name")))
-        return (q.groupBy("century").agg(best.alias("b"))
-                .select(F.col("century").alias(key), F.col(f"b.{value}").alias(out),
-                        F.col("b.plate_name").alias(f"plate_{prefix}"),
-                        F.col("b.place").alias(f"place_{prefix}")))
+        best = R.extreme_row(q, "century", value,
+                             [F.col("id"), F.col("plate_name").isNull(), F.col("plate_name")],
+                             [value, "plate_name", "place"])
+        return best.select(F.col("century").alias(key), F.col(value).alias(out),
+                           F.col("plate_name").alias(f"plate_{prefix}"),
+                           F.col("place").alias(f"place_{prefix}"))
 
     depth = pick("depth", "max_depth", "maximum_depth", "_cd")
     mag = pick("magnitude", "max_magnitude", "maximum_magnitude", "_cm")
