@@ -543,3 +543,38 @@ RAW_TABLE_SQL.update({
     "tsunami_plate_intensity_backfill": PLATE_INTENSITY_BACKFILL_SQL,
     "tsunami_intensity_leaderboard": INTENSITY_LEADERBOARD_SQL,
 })
+
+
+# Every record decoded: payload fields by exact key, numbers read leniently.
+PARSE_MESSAGES_SQL = r"""
+WITH m AS (
+  SELECT timezone('UTC', timestamp) AS timestamp,
+         CASE WHEN json_valid(decode(value))
+              THEN CASE WHEN json_type(decode(value)) = 'OBJECT' THEN decode(value) END
+         END AS v
+  FROM tsunami_messages
+)
+SELECT timestamp,
+       json_extract_string(v, '$.ID') AS id,
+       TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(v, '$.YEAR')) AS DOUBLE)) AS INTEGER) AS year,
+       TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(v, '$.MONTH')) AS DOUBLE)) AS INTEGER) AS month,
+       TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(v, '$.DAY')) AS DOUBLE)) AS INTEGER) AS day,
+       TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(v, '$.HOUR')) AS DOUBLE)) AS INTEGER) AS hour,
+       TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(v, '$.MINUTE')) AS DOUBLE)) AS INTEGER) AS minute,
+       TRY_CAST(trim(json_extract_string(v, '$.LATITUDE')) AS FLOAT) AS latitude,
+       TRY_CAST(trim(json_extract_string(v, '$.LONGITUDE')) AS FLOAT) AS longitude,
+       json_extract_string(v, '$.LOCATION_NAME') AS location_name,
+       json_extract_string(v, '$.COUNTRY') AS country,
+       json_extract_string(v, '$.REGION') AS region,
+       json_extract_string(v, '$.CAUSE') AS cause,
+       json_extract_string(v, '$.EVENT_VALIDITY') AS event_validity,
+       TRY_CAST(trim(json_extract_string(v, '$.EQ_MAGNITUDE')) AS FLOAT) AS eq_magnitude,
+       TRY_CAST(trim(json_extract_string(v, '$.EQ_DEPTH')) AS FLOAT) AS eq_depth,
+       TRY_CAST(trim(json_extract_string(v, '$.TS_INTENSITY')) AS FLOAT) AS ts_intensity,
+       json_extract_string(v, '$.DAMAGE_TOTAL_DESCRIPTION') AS damage_total_description,
+       json_extract_string(v, '$.HOUSES_TOTAL_DESCRIPTION') AS houses_total_description,
+       json_extract_string(v, '$.DEATHS_TOTAL_DESCRIPTION') AS deaths_total_description
+FROM m
+"""
+
+RAW_TABLE_SQL["parse_messages"] = PARSE_MESSAGES_SQL

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from seisflow.operators import borders as B
 from seisflow.operators import polygons

@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from seisflow.operators import eventtime as ET
 from seisflow.streaming import stored as ST
