@@ -578,3 +578,86 @@ FROM m
 """
 
 RAW_TABLE_SQL["parse_messages"] = PARSE_MESSAGES_SQL
+
+
+TOP_CAUSE_BY_COUNTRY_SQL = f"""
+WITH {MESSAGES_CTES}, g AS (
+  SELECT window_start, country, cause, COUNT(*) AS source_count
+  FROM kept GROUP BY window_start, country, cause
+), r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY window_start, country
+                               ORDER BY source_count DESC, cause NULLS LAST) AS rn
+  FROM g
+)
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, country, cause,
+       source_count
+FROM r WHERE rn = 1
+"""
+
+PLATE_HISTORY_SQL = f"""
+WITH {MESSAGE_PLATES_CTES}, eq AS (
+  SELECT c.*, json_extract_string(v, '$.EQ_MAGNITUDE') AS mag_text,
+         json_extract_string(v, '$.EQ_DEPTH') AS depth_text,
+         MAX(ts) OVER (ORDER BY pos, plate_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 10 SECOND AS eq_watermark
+  FROM contained c WHERE cause = 'Earthquake'
+), g AS (
+  SELECT window_start, plate_name, COUNT(*) AS count_1m,
+         AVG(TRY_CAST(trim(mag_text) AS FLOAT)) AS avg_mag_1m,
+         AVG(TRY_CAST(trim(depth_text) AS FLOAT)) AS avg_depth_1m
+  FROM eq
+  WHERE eq_watermark IS NULL OR window_start + INTERVAL 1 MINUTE > eq_watermark
+  GROUP BY window_start, plate_name
+), hist AS ({PLATE_STATISTICS_SQL})
+SELECT g.window_start, g.window_start + INTERVAL 1 MINUTE AS window_end, g.plate_name,
+       count_1m, avg_mag_1m, avg_depth_1m,
+       h.total_occurrences AS hist_total, h.average_magnitude AS hist_avg_mag,
+       h.max_magnitude AS hist_max_mag, h.total_above_7 AS hist_total_7_plus,
+       h.average_depth AS hist_avg_depth, h.max_depth AS hist_max_depth
+FROM g LEFT JOIN hist h ON h.plate_name = g.plate_name
+"""
+
+BOUNDARY_EDGES_SQL = RAW_LOCATED_QUAKES_CTES.split("rings_raw AS (")[0] + r"""
+numbered_parts AS (
+  SELECT rec, plate_name, UNNEST(ps) AS p, UNNEST(generate_series(1, len(ps))) AS part
+  FROM parts
+),
+numbered_rings AS (
+  SELECT rec, plate_name, part,
+         UNNEST(string_split_regex(p, '\),\(')) AS ring_text,
+         UNNEST(generate_series(0, len(string_split_regex(p, '\),\(')) - 1)) AS ring
+  FROM numbered_parts
+),
+ring_vs AS (
+  SELECT rec, plate_name, part, ring,
+         list_transform(string_split(ring_text, ','), lambda v: {
+           'x': TRY_CAST(split_part(v, ' ', 1) AS DOUBLE),
+           'y': TRY_CAST(split_part(v, ' ', 2) AS DOUBLE)}) AS vs
+  FROM numbered_rings
+),
+ring_dedup AS (
+  SELECT rec, plate_name, part, ring,
+         list_filter(vs, lambda v, i: i = 1 OR v != vs[i - 1]) AS vs
+  FROM ring_vs
+),
+ring_closed AS (
+  SELECT rec, plate_name, part, ring,
+         CASE WHEN vs[-1] != vs[1] THEN list_append(vs, vs[1]) ELSE vs END AS vs
+  FROM ring_dedup
+),
+good AS (
+  SELECT rec FROM ring_closed GROUP BY rec HAVING bool_and(len(list_distinct(vs)) >= 3)
+)
+SELECT plate_name, CAST(part AS INTEGER) AS part, CAST(ring AS INTEGER) AS ring,
+       CAST(k AS INTEGER) AS seq, vs[k].x AS x1, vs[k].y AS y1,
+       vs[k + 1].x AS x2, vs[k + 1].y AS y2
+FROM (SELECT r.*, UNNEST(range(1, len(r.vs))) AS k
+      FROM ring_closed r JOIN good USING (rec)) e
+"""
+BOUNDARY_EDGES_SQL = "WITH " + BOUNDARY_EDGES_SQL.lstrip()
+
+RAW_TABLE_SQL.update({
+    "tsunami_top_cause_by_country": TOP_CAUSE_BY_COUNTRY_SQL,
+    "tsunami_plate_history": PLATE_HISTORY_SQL,
+    "plate_boundary_edges": BOUNDARY_EDGES_SQL,
+})
