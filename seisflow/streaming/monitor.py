@@ -132,11 +132,23 @@ def index_and_console_sink(report: str, index_path: str, index_format: str = "js
 def start_monitor(spark: SparkSession, raw_stream: DataFrame, statics: Statics,
                   checkpoint_root: str, index_root: str, index_format: str = "json",
                   index_options: dict[str, str] | None = None, console_rows: int = 20,
-                  reports: list[str] | None = None) -> dict[str, StreamingQuery]:
-    """Start one append-mode query per report; returns them by report name."""
+                  reports: list[str] | None = None,
+                  state_partitions: int | None = None) -> dict[str, StreamingQuery]:
+    """Start one append-mode query per report; returns them by report name.
+
+    ``state_partitions`` sets how many partitions hold each report's window
+    state. A streaming query fixes that number at its first start (adaptive
+    execution does not resize stream shuffles) and keeps it in its checkpoint,
+    so it is chosen here, for new checkpoints only, and the session setting is
+    restored afterwards.
+    """
     events = parsed_stream(raw_stream)
     streams = report_streams(events, statics)
     started: dict[str, StreamingQuery] = {}
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
     try:
         for name in reports or REPORTS:
             started[name] = (
@@ -149,6 +161,8 @@ def start_monitor(spark: SparkSession, raw_stream: DataFrame, statics: Statics,
     except Exception:
         stop_all(started)
         raise
+    finally:
+        spark.conf.set(key, previous)
     return started
 
 
