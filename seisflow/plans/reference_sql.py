@@ -661,3 +661,71 @@ RAW_TABLE_SQL.update({
     "tsunami_plate_history": PLATE_HISTORY_SQL,
     "plate_boundary_edges": BOUNDARY_EDGES_SQL,
 })
+
+
+# Aftershock pairs with both rows' details, for the pair-level variants.
+AFTERSHOCK_PAIRS_SQL = """
+WITH e AS (
+  SELECT id, time, plate_name, magnitude, CAST(latitude AS DOUBLE) AS lat,
+         CAST(longitude AS DOUBLE) AS lon
+  FROM quakes
+  WHERE type = 'earthquake' AND time IS NOT NULL AND latitude IS NOT NULL
+    AND longitude IS NOT NULL
+), m AS (SELECT * FROM e WHERE magnitude >= 7),
+p AS (
+  SELECT m.id AS mainshock_id, m.plate_name AS mainshock_plate, e.id AS event_id,
+         e.plate_name AS event_plate, e.magnitude AS event_magnitude,
+         CAST(CAST(e.time AS DATE) - CAST(m.time AS DATE) AS INTEGER) AS day_diff,
+         2 * 6371.008 * ASIN(SQRT(LEAST(1.0,
+           POWER(SIN((RADIANS(e.lat) - RADIANS(m.lat)) / 2), 2) +
+           COS(RADIANS(m.lat)) * COS(RADIANS(e.lat)) *
+           POWER(SIN((RADIANS(e.lon) - RADIANS(m.lon)) / 2), 2)))) AS distance_km
+  FROM m JOIN e
+    ON CAST(e.time AS DATE) - CAST(m.time AS DATE) BETWEEN -3 AND 7
+)
+SELECT * FROM p WHERE distance_km <= 100
+"""
+
+AFTERSHOCK_NO_SELF_SQL = f"""
+SELECT day_diff, COUNT(*) AS total_occurrences
+FROM ({AFTERSHOCK_PAIRS_SQL}) AS p WHERE mainshock_id != event_id GROUP BY day_diff
+"""
+
+AFTERSHOCK_MEAN_MAGNITUDE_SQL = f"""
+SELECT day_diff, COUNT(*) AS total_occurrences, AVG(event_magnitude) AS average_magnitude
+FROM ({AFTERSHOCK_PAIRS_SQL}) AS p GROUP BY day_diff
+"""
+
+AFTERSHOCKS_PER_MAINSHOCK_SQL = f"""
+WITH p AS ({AFTERSHOCK_PAIRS_SQL}),
+top AS (
+  SELECT id AS mainshock_id, MAX(magnitude) AS max_magnitude FROM quakes
+  WHERE type = 'earthquake' AND magnitude >= 7 GROUP BY id
+)
+SELECT p.mainshock_id, t.max_magnitude,
+       COUNT(DISTINCT CASE WHEN day_diff < 0 AND event_id != p.mainshock_id THEN event_id END)
+         AS foreshocks,
+       COUNT(DISTINCT CASE WHEN day_diff = 0 AND event_id != p.mainshock_id THEN event_id END)
+         AS same_day,
+       COUNT(DISTINCT CASE WHEN day_diff > 0 AND event_id != p.mainshock_id THEN event_id END)
+         AS aftershocks
+FROM p LEFT JOIN top t ON t.mainshock_id = p.mainshock_id
+GROUP BY p.mainshock_id, t.max_magnitude
+"""
+
+PEAK_YEAR_SQL = """
+SELECT CAST(EXTRACT(YEAR FROM time) AS INTEGER) AS year, COUNT(*) AS total_occurrences
+FROM quakes
+WHERE type = 'earthquake' AND plate_name IS NOT NULL AND magnitude > 7
+GROUP BY 1
+ORDER BY total_occurrences DESC, year NULLS LAST
+LIMIT 1
+"""
+
+RAW_TABLE_SQL.update({
+    "aftershock_pairs": from_raw(AFTERSHOCK_PAIRS_SQL),
+    "aftershock_evolution_no_self": from_raw(AFTERSHOCK_NO_SELF_SQL),
+    "aftershock_mean_magnitude": from_raw(AFTERSHOCK_MEAN_MAGNITUDE_SQL),
+    "aftershocks_per_mainshock": from_raw(AFTERSHOCKS_PER_MAINSHOCK_SQL),
+    "peak_year": from_raw(PEAK_YEAR_SQL),
+})
