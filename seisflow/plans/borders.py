@@ -108,3 +108,22 @@ def yearly_border_activity(quakes: DataFrame, parts: DataFrame) -> DataFrame:
             .select(F.col("year").cast("int"), "plate", "neighbor_plate", "total_occurrences")
             .orderBy(F.asc_nulls_first("year"), F.desc("total_occurrences"), "plate",
                      "neighbor_plate"))
+
+
+def plate_border_summary(parts: DataFrame) -> DataFrame:
+    """Per plate: how many plates it touches, how many of those share line work
+    (not just a corner), and the total shared border length in degrees.
+
+    Each stored pair counts for both of its plates. Plates with several outline
+    records sum over their records; a neighbour is counted once per name.
+    """
+    sides = parts.select(F.col("plate").alias("plate_name"),
+                         F.col("neighbor_plate").alias("neighbor"), "border_length_deg") \
+        .unionByName(parts.select(F.col("neighbor_plate").alias("plate_name"),
+                                  F.col("plate").alias("neighbor"), "border_length_deg"))
+    return (sides.groupBy("plate_name")
+            .agg(F.count_distinct("neighbor").alias("neighbors"),
+                 F.count_distinct(F.when(F.col("border_length_deg") > 0, F.col("neighbor")))
+                 .alias("edge_neighbors"),
+                 F.sum("border_length_deg").alias("total_border_length_deg"))
+            .orderBy(F.desc("total_border_length_deg"), "plate_name"))

@@ -73,6 +73,10 @@ def shared_border_segments(spark: SparkSession, root: str) -> DataFrame:
     return PB.shared_border_segments(border_parts(spark, root))
 
 
+def plate_border_summary(spark: SparkSession, root: str) -> DataFrame:
+    return PB.plate_border_summary(border_parts(spark, root))
+
+
 def catalog_latest_versions(spark: SparkSession, root: str) -> DataFrame:
     return CT.latest_versions(raw_table(spark, root, "quake_catalog"))
 

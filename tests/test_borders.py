@@ -72,3 +72,12 @@ def test_nearest_border_over_all_rows_of_an_id(spark):
     assert len(got) == 1
     assert (got[0]["plate"], got[0]["neighbor_plate"]) == ("A", "B")
     assert got[0]["distance_km"] == pytest.approx(111.195 * 1.0 * 0.99619, rel=1e-3)
+
+
+def test_plate_border_summary_counts_both_sides(spark):
+    p = parts_of(spark, [("A", sq(0, 0, 10, 10)), ("B", sq(10, 0, 20, 10)), ("C", sq(10, 10, 20, 20))])
+    got = {r["plate_name"]: (r["neighbors"], r["edge_neighbors"], r["total_border_length_deg"])
+           for r in PB.plate_border_summary(p).collect()}
+    assert got["A"] == (2, 1, pytest.approx(10.0))
+    assert got["B"] == (2, 2, pytest.approx(20.0))
+    assert got["C"] == (2, 1, pytest.approx(10.0))
