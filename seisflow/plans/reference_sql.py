@@ -195,13 +195,13 @@ clean AS (
   FROM raw
 ),
 norm AS (
-  SELECT ROW_NUMBER() OVER () AS rec, plate_name,
+  SELECT ROW_NUMBER() OVER () AS rec, plate_name, wkt AS raw_wkt,
          regexp_replace(regexp_replace(upper(trim(wkt)), '\s+', ' ', 'g'),
                         ' ?([(),]) ?', '\1', 'g') AS t
   FROM plate_shapes WHERE wkt IS NOT NULL
 ),
 shape AS (
-  SELECT rec, plate_name, t,
+  SELECT rec, plate_name, raw_wkt, t,
          regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
            regexp_replace(t, '[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)? [-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?', 'P', 'g'),
            ',P', '', 'g'), '\(P\)', 'R', 'g'), ',R', '', 'g'), '\(R\)', 'G', 'g'), ',G', '', 'g') AS skeleton
@@ -729,3 +729,70 @@ RAW_TABLE_SQL.update({
     "aftershocks_per_mainshock": from_raw(AFTERSHOCKS_PER_MAINSHOCK_SQL),
     "peak_year": from_raw(PEAK_YEAR_SQL),
 })
+
+
+# Outline validity, parts, holes and even-odd area (slabs between all vertex and
+# crossing abscissae; inside each slab the spanning edges pair off by height).
+OUTLINES_SQL = BOUNDARY_EDGES_SQL.split("SELECT plate_name, CAST(part AS INTEGER)")[0].rstrip() \
+    + r""",
+e AS (
+  SELECT r.rec, r.vs[k].x AS x1, r.vs[k].y AS y1, r.vs[k + 1].x AS x2, r.vs[k + 1].y AS y2
+  FROM (SELECT r.*, UNNEST(range(1, len(r.vs))) AS k
+        FROM ring_closed r JOIN good USING (rec)) r
+),
+cr AS (
+  SELECT a.rec,
+         ((b.x1 - a.x1) * (b.y2 - b.y1) - (b.y1 - a.y1) * (b.x2 - b.x1)) / d AS t,
+         ((b.x1 - a.x1) * (a.y2 - a.y1) - (b.y1 - a.y1) * (a.x2 - a.x1)) / d AS u,
+         a.x1, a.x2
+  FROM e a JOIN e b ON a.rec = b.rec,
+       LATERAL (SELECT (a.x2 - a.x1) * (b.y2 - b.y1) - (a.y2 - a.y1) * (b.x2 - b.x1) AS d)
+  WHERE d != 0
+),
+xs AS (
+  SELECT DISTINCT rec, x FROM (
+    SELECT rec, x1 AS x FROM e
+    UNION ALL
+    SELECT rec, x1 + t * (x2 - x1) AS x FROM cr WHERE t > 0 AND t < 1 AND u > 0 AND u < 1)
+),
+slabs AS (
+  SELECT rec, x AS xa, LEAD(x) OVER (PARTITION BY rec ORDER BY x) AS xb FROM xs
+),
+spans AS (
+  SELECT s.rec, s.xa,
+         e.y1 + ((s.xa + s.xb) / 2 - e.x1) * (e.y2 - e.y1) / (e.x2 - e.x1) AS ym,
+         ((e.y1 + (s.xa - e.x1) * (e.y2 - e.y1) / (e.x2 - e.x1)) +
+          (e.y1 + (s.xb - e.x1) * (e.y2 - e.y1) / (e.x2 - e.x1))) / 2 * (s.xb - s.xa) AS trap
+  FROM slabs s JOIN e ON e.rec = s.rec AND e.x1 != e.x2
+       AND least(e.x1, e.x2) <= s.xa AND greatest(e.x1, e.x2) >= s.xb
+  WHERE s.xb IS NOT NULL
+),
+area AS (
+  SELECT rec, SUM(CASE WHEN k % 2 = 0 THEN trap ELSE -trap END) AS area_deg2
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY rec, xa ORDER BY ym) AS k FROM spans)
+  GROUP BY rec
+),
+shape_counts AS (
+  SELECT rec, COUNT(DISTINCT part) AS parts, COUNT(*) - COUNT(DISTINCT part) AS holes
+  FROM ring_closed GROUP BY rec
+),
+shape_rows AS (
+  SELECT p.plate_name, p.wkt, sh.rec, sh.skeleton
+  FROM plate_shapes p
+  LEFT JOIN shape sh ON sh.plate_name IS NOT DISTINCT FROM p.plate_name AND sh.raw_wkt = p.wkt
+)
+SELECT a.plate_name,
+       g.rec IS NOT NULL AS valid,
+       CASE WHEN g.rec IS NOT NULL THEN CAST(c.parts AS INTEGER) END AS parts,
+       CASE WHEN g.rec IS NOT NULL THEN CAST(c.holes AS INTEGER) END AS holes,
+       CASE WHEN g.rec IS NOT NULL THEN COALESCE(ar.area_deg2, 0.0) END AS area_deg2,
+       CASE WHEN a.wkt IS NULL THEN 'missing outline text'
+            WHEN a.skeleton NOT IN ('POLYGONG', 'MULTIPOLYGON(G)') THEN 'malformed outline text'
+            WHEN g.rec IS NULL THEN 'ring with fewer than 3 distinct vertices' END AS error
+FROM shape_rows a
+LEFT JOIN good g ON g.rec = a.rec
+LEFT JOIN shape_counts c ON c.rec = a.rec
+LEFT JOIN area ar ON ar.rec = a.rec
+"""
+
+RAW_TABLE_SQL["load_plate_outlines"] = "WITH " + OUTLINES_SQL.split("WITH ", 1)[1]
