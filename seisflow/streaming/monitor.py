@@ -192,7 +192,8 @@ def drain(queries: dict[str, StreamingQuery]) -> None:
 
 
 def index_rows(spark: SparkSession, index_root: str, report: str,
-               index_format: str = "json") -> DataFrame:
-    """The documents a file index holds for a report, one per document id."""
+               index_format: str = "json", distinct: bool = True) -> DataFrame:
+    """The documents a file index holds for a report: one per document id, or,
+    with ``distinct=False``, every row written by a committed batch."""
     docs = spark.read.format(index_format).load(f"{index_root.rstrip('/')}/{report}")
-    return docs.dropDuplicates(["doc_id"])
+    return docs.dropDuplicates(["doc_id"]) if distinct else docs
