@@ -22,39 +22,47 @@ CHUNK_ROWS = 1 << 20
 def running_max_before(df: DataFrame, value_col: str, part_col: str, pos_col: str,
                        out: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Adds ``out``: the maximum of ``value_col`` over all rows strictly earlier in
-    (``part_col``, ``pos_col``) order; NULL for the first row."""
-    chunk = F.floor(F.col(pos_col) / chunk_rows)
-    staged = df.withColumn("_chunk", chunk)
-    chunks = (staged.groupBy(part_col, "_chunk").agg(F.max(value_col).alias("_cmax"))
-              .withColumn("_prior", F.max("_cmax").over(
+    (``part_col``, ``pos_col``) order; NULL for the first row.
+
+    The input is shuffled once by chunk; the in-chunk running maximum and the
+    chunk's own maximum are both windows over that one shuffle, and the small
+    chunk table is derived from the same windowed rows, so the input (and
+    everything computed before it) is evaluated once.
+    """
+    by_chunk = Window.partitionBy(part_col, "_chunk")
+    staged = (df.withColumn("_chunk", F.floor(F.col(pos_col) / chunk_rows))
+              .withColumn("_inner", F.max(value_col).over(
+                  by_chunk.orderBy(pos_col).rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("_cmax", F.max(value_col).over(by_chunk)))
+    chunks = (staged.groupBy(part_col, "_chunk").agg(F.max("_cmax").alias("_cmax2"))
+              .withColumn("_prior", F.max("_cmax2").over(
                   Window.orderBy(part_col, "_chunk")
                   .rowsBetween(Window.unboundedPreceding, -1)))
               .select(part_col, "_chunk", "_prior"))
-    inner = Window.partitionBy(part_col, "_chunk").orderBy(pos_col) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("_inner", F.max(value_col).over(inner))
     return (staged.join(chunks, [part_col, "_chunk"], "left")
             .withColumn(out, F.greatest("_prior", "_inner"))
-            .drop("_chunk", "_prior", "_inner"))
+            .drop("_chunk", "_prior", "_inner", "_cmax"))
 
 
 def running_sum(df: DataFrame, value_col: str, part_col: str, pos_col: str, out: str,
                 inclusive: bool = True, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Adds ``out``: the sum of ``value_col`` over rows up to (``inclusive``) or
     strictly before each row in (``part_col``, ``pos_col``) order, with the same
-    two-level scan as :func:`running_max_before`."""
-    staged = df.withColumn("_chunk", F.floor(F.col(pos_col) / chunk_rows))
-    chunks = (staged.groupBy(part_col, "_chunk").agg(F.sum(value_col).alias("_csum"))
-              .withColumn("_prior", F.coalesce(F.sum("_csum").over(
+    single-shuffle two-level scan as :func:`running_max_before`."""
+    by_chunk = Window.partitionBy(part_col, "_chunk")
+    staged = (df.withColumn("_chunk", F.floor(F.col(pos_col) / chunk_rows))
+              .withColumn("_inner", F.coalesce(F.sum(value_col).over(
+                  by_chunk.orderBy(pos_col).rowsBetween(Window.unboundedPreceding,
+                                                        0 if inclusive else -1)), F.lit(0)))
+              .withColumn("_csum", F.sum(value_col).over(by_chunk)))
+    chunks = (staged.groupBy(part_col, "_chunk").agg(F.max("_csum").alias("_csum2"))
+              .withColumn("_prior", F.coalesce(F.sum("_csum2").over(
                   Window.orderBy(part_col, "_chunk")
                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .select(part_col, "_chunk", "_prior"))
-    inner = Window.partitionBy(part_col, "_chunk").orderBy(pos_col) \
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    staged = staged.withColumn("_inner", F.coalesce(F.sum(value_col).over(inner), F.lit(0)))
     return (staged.join(chunks, [part_col, "_chunk"], "left")
             .withColumn(out, F.col("_prior") + F.col("_inner"))
-            .drop("_chunk", "_prior", "_inner"))
+            .drop("_chunk", "_prior", "_inner", "_csum"))
 
 
 def minute_window(ts: Column, size: str = "1 minute") -> Column:

@@ -46,8 +46,12 @@ def contained(topic: DataFrame, outlines: DataFrame) -> DataFrame:
 
 
 def plate_intensity(topic: DataFrame, outlines: DataFrame, keep_late: bool = False) -> DataFrame:
-    rows = contained(topic, outlines)
-    return RP.plate_intensity(rows if keep_late else on_time(rows))
+    # Lateness is decided on the messages before locating them: the rows of one
+    # message share its time, so they are late together, and the location then
+    # runs once, on the on-time messages only.
+    events = parsed(topic)
+    return RP.plate_intensity(RP.contained_plates(events if keep_late else on_time(events),
+                                                  outlines))
 
 
 def region_damage(topic: DataFrame) -> DataFrame:
@@ -65,8 +69,9 @@ def minute_counts(topic: DataFrame) -> DataFrame:
 
 
 def plate_history(topic: DataFrame, outlines: DataFrame, plate_stats: DataFrame) -> DataFrame:
-    rows = contained(topic, outlines).filter(F.col("cause") == F.lit("Earthquake"))
-    return RP.plate_history(on_time(rows), plate_stats)
+    # The cause filter and the lateness need no location, so both come first.
+    rows = on_time(parsed(topic).filter(F.col("cause") == F.lit("Earthquake")))
+    return RP.plate_history(RP.contained_plates(rows, outlines), plate_stats)
 
 
 def border_hotspot_rows(topic: DataFrame, outlines: DataFrame, line_work: DataFrame) -> DataFrame:
