@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seisflow.llm.common import named, stored
+from seisflow.llm.common import named, stored, whole_row
 
 #: A run of characters other than space, tab and the line breaks U+000A to U+000D.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -75,6 +75,25 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return state.withColumn("edge", F.col("edge") + (F.col("left") * 2 > F.col("words")).cast("int"))
 
 
+def _mix(docs: DataFrame, doc_id: str, text: str, source: str, most: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' sizes, and per source (under ``of``) what the mix takes of it."""
+    sized = stored(docs.select(
+        named(doc_id).alias("doc_id"), named(source).alias("source"),
+        F.coalesce(F.regexp_count(named(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        _hash(named(doc_id)).alias("hash")), "mix-sizes")
+    targets = stored(source_targets(
+        sized.groupBy("source").agg(F.sum("size").alias("source_size")), most), "mix-targets")
+    return sized, stored(_thresholds(sized, targets).withColumnRenamed("source", "of"), "mix-thresholds")
+
+
+def _hash(doc_id: Column) -> Column:
+    return F.xxhash64(F.lit("mix"), doc_id)
+
+
+def _copies() -> Column:
+    return F.col("passes") + (_bits(LEVELS) < F.col("edge")).cast("int")
+
+
 def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                 source: str = "source", most: int = 3) -> DataFrame:
     """How many copies of each document the mix takes.
@@ -86,13 +105,17 @@ def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     blank text has size 0; a null source is a source of its own, last in order; a null id
     hashes like any other value. An empty table gives an empty result.
     """
-    sized = stored(docs.select(
-        named(doc_id).alias("doc_id"), named(source).alias("source"),
-        F.coalesce(F.regexp_count(named(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit("mix"), named(doc_id)).alias("hash")), "mix-sizes")
-    targets = stored(source_targets(
-        sized.groupBy("source").agg(F.sum("size").alias("source_size")), most), "mix-targets")
-    chosen = _thresholds(sized, targets).withColumnRenamed("source", "of")
-    return (sized.join(F.broadcast(chosen), F.col("of").eqNullSafe(F.col("source")))
-            .select("doc_id", "size", "source_size", "target",
-                    (F.col("passes") + (_bits(LEVELS) < F.col("edge")).cast("int")).alias("copies")))
+    sized, chosen = _mix(docs, doc_id, text, source, most)
+    return sized.join(F.broadcast(chosen), F.col("of").eqNullSafe(F.col("source"))).select(
+        "doc_id", "size", "source_size", "target", _copies().alias("copies"))
+
+
+def mixed_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
+                    source: str = "source", most: int = 3) -> DataFrame:
+    """The rows of ``docs`` as the mix takes them: each repeated as often as it has copies."""
+    _, chosen = _mix(docs, doc_id, text, source, most)
+    rows = docs.select(whole_row(docs).alias("document"), named(source).alias("source"),
+                       _hash(named(doc_id)).alias("hash"))
+    return (rows.join(F.broadcast(chosen), F.col("of").eqNullSafe(F.col("source")))
+            .withColumn("copies", _copies()).where("copies > 0")
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*"))

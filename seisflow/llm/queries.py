@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisflow.llm import archive, lines, mixing, packing
+from seisflow.llm import (archive, lines, mixing, neardup, neighbours, packing, perplexity, repeats,
+                          toxicity)
 from seisflow.session import fresh_folder
 
 
+#: Scores from here on mark a text as toxic.
+TOXIC_FROM = 0.3
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -37,3 +42,36 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the documents' sources to their target weights."""
     return mixing.mix_sources(_documents(spark, folder)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity with a model that never sees a quarter of the labels."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train(docs.where(~held_out),
+                           spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class every document with its exact and near copies."""
+    return neardup.near_duplicates(_documents(spark, folder))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut passages of 400 bytes or more that stand anywhere else in the documents."""
+    return repeats.remove_repeats(_documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth id."""
+    return neighbours.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the text labelled as good."""
+    trusted = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
+    return perplexity.judge(_documents(spark, folder), trusted)
