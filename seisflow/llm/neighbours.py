@@ -29,6 +29,10 @@ def usable(vector: Column) -> Column:
                       & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _numbers(n: int) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
+
+
 def _cells(points: np.ndarray, directions: np.ndarray, shift: np.ndarray) -> np.ndarray:
     return (points @ directions + shift) / WIDTH
 
@@ -109,9 +113,9 @@ def nearest(vectors: DataFrame, is_query: Column, *, vec_id: str = "vec_id",
     rows = rows.where(F.size("vector") == F.lit(length or 0))
     spread = F.xxhash64("vec_id")
     index = rows.select("vec_id", "vector", F.pmod(spread, F.lit(shards)).alias("shard"),
-                        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("long").alias("block"))
+                        F.explode(_numbers(blocks)).alias("block"))
     queries = rows.where("asks").select("vec_id", "vector", F.pmod(spread, F.lit(blocks)).alias("block"),
-                                        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).cast("long").alias("shard"))
+                                        F.explode(_numbers(shards)).alias("shard"))
 
     def both(held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if held.empty or asking.empty:

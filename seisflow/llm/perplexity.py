@@ -3,7 +3,7 @@
 The model predicts a text's next symbol from the three before it. Symbols are bytes folded to
 64 classes, hence the model has 64**4 entries at most, whatever the size of the text it is
 trained on; counts are summed in shards of n-grams. Documents whose perplexity lies above
-their language's quantile of trusted text are marked.
+their language's quantile of trusted text, with some slack, are marked.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from seisflow.llm.common import named, stored
 
 SYMBOLS, ORDER = 64, 4
-#: Share of trusted documents of a language whose perplexity passes.
-QUANTILE = 0.97
+#: The quantile of a language's trusted perplexities, and how far above it a text may lie.
+QUANTILE, SLACK = 0.95, 1.25
 PIECE = 1 << 20
 
 
@@ -108,8 +108,8 @@ def train(trusted: DataFrame, *, text: str = "text") -> np.ndarray:
 
 
 def judge(docs: DataFrame, trusted_ids: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-          lang: str = "lang", quantile: float = QUANTILE) -> DataFrame:
-    """Perplexity of every document, and whether its language's trusted text reaches as far.
+          lang: str = "lang", quantile: float = QUANTILE, slack: float = SLACK) -> DataFrame:
+    """Perplexity of every document, and whether it is near its language's trusted text.
 
     ``trusted_ids`` has the ids of trusted documents as doc_id. Returns doc_id, lang,
     perplexity, threshold and keep. Null and empty texts have perplexity 1. A language without
@@ -136,6 +136,6 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, *, doc_id: str = "doc_id", te
     by_lang = trusted.groupBy(F.col("lang").alias("of")).agg(high.alias("own"))
     return (scores.join(F.broadcast(by_lang), F.col("of").eqNullSafe(F.col("lang")), "left")
             .crossJoin(F.broadcast(trusted.agg(high.alias("all"))))
-            .withColumn("threshold", F.coalesce("own", "all"))
+            .withColumn("threshold", F.coalesce("own", "all") * slack)
             .select("doc_id", "lang", "perplexity", "threshold",
                     F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("keep")))
