@@ -8,8 +8,8 @@ shingle repeated a thousand times costs ten processes. Processes stop once they
 than the latest earliest time.
 
 Bands of the signature gather candidates. In a bucket every member meets one chosen member,
-not each other; further members are chosen, twice as many each turn, only while members that
-haven't met are not known to be of one class. Candidates are verified on their whole multisets.
+not each other; further members are chosen only while members that haven't met are not known
+to be of one class. Candidates are verified on their whole multisets.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from seisflow.llm.tokens import grouped
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 BATCH_CHARS = 1_000_000
+#: Members of the largest component that the rest of a bucket meets in the first turns.
+GATHER = (1, 4, 8)
 STEP, SIDE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 
@@ -152,6 +154,46 @@ def similarity(one, other):
     return one.combine(other, alike).astype(float)
 
 
+def _able(bags: DataFrame, ids: DataFrame, least: float) -> DataFrame:
+    """Those of ``ids`` that may have a link among them.
+
+    A link needs ``least`` of a document's shingles in one other document, so that share must
+    be in others at all. This lets go of documents that only have a frequent passage in common,
+    without a look at their pairs.
+    """
+    def items(batches):
+        for batch in batches:
+            own = [_unpacked(bag).astype(np.int64) for bag in batch.column("bag").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(np.repeat(np.arange(len(own)), [len(x) for x in own]))),
+                 pa.array(np.concatenate(own) if own else np.zeros(0, np.int64))], ["id", "item"])
+
+    own = bags.join(ids, "id", "left_semi")
+    rows = own.select("id", "bag").mapInArrow(
+        items, f"id {bags.schema['id'].dataType.simpleString()}, item bigint")
+    frequent = stored(rows.groupBy("item").count().where("count > 1").select("item"), "frequent-shingles")
+    met = rows.join(frequent, "item").groupBy("id").agg(F.count("*").alias("met"))
+    return own.select("id", "n").join(met, "id").where(F.col("met") >= F.col("n") * least).select("id")
+
+
+def _chosen(active: DataFrame, turn: int) -> DataFrame:
+    """(bucket, center, component): the members that the others of their bucket meet next.
+
+    The first turns choose a few members of each bucket's largest component, for the rest to
+    find a link to it. Later ones take members of small components, twice as many each turn,
+    until all have met. The draw is the same in all buckets, so that pairs repeat.
+    """
+    free = active.where("not chosen")
+    if turn <= len(GATHER):
+        free, slots, size = free.where("component = main"), GATHER[turn - 1], F.lit(0)
+    else:
+        slots, size = 2 ** (turn - len(GATHER) - 1), (F.col("component") == F.col("main")).cast("int")
+    draw = F.struct(size.alias("size"), F.xxhash64(F.lit(turn), F.col("id")).alias("draw"), "id", "component")
+    return free.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot")).agg(
+        F.min(draw).alias("pick")).select(
+        "bucket", F.col("pick.id").alias("center"), F.col("pick.component").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                     words: int = 5, least: float = 0.8) -> DataFrame:
     """The class of every document: (doc_id, class_id), class_id being its smallest doc_id.
@@ -179,25 +221,24 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     open_entries = stored(entries.withColumn("chosen", F.lit(False)), "open")
     found = None
     turn = 0
-    while not open_entries.isEmpty():
+    while True:
         turn += 1
         labelled = open_entries.join(known, "id")
         sizes = labelled.groupBy("bucket", "component").agg(
-            F.count("*").alias("size"),
-            F.min(F.when(~F.col("chosen"), F.struct(
-                F.xxhash64(F.lit(turn), F.col("bucket") % 3, F.col("id")).alias("draw"), F.col("id")))).alias("next"))
+            F.count("*").alias("size"), F.count_if(~F.col("chosen")).alias("open"))
         # A bucket is done when one component alone has members that weren't chosen yet:
         # every pair across components then holds a chosen one, and has met.
-        unsettled = sizes.groupBy("bucket").agg(F.count("next").alias("open")).where("open > 1")
-        slot = F.pmod(F.xxhash64("component"), F.lit(2 ** (turn - 1)))
-        chosen = stored(
-            sizes.where("next is not null").join(unsettled.select("bucket"), "bucket")
-            .groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("size", "next", "component")).alias("pick"))
-            .select("bucket", F.col("pick.next.id").alias("center"), F.col("pick.component").alias("own")), "chosen")
-        if chosen.isEmpty():
+        largest = F.max(F.struct("size", F.xxhash64("component").alias("draw"), "component"))
+        unsettled = sizes.groupBy("bucket").agg(
+            F.count_if(F.col("open") > 0).alias("open"), largest.alias("largest")).where("open > 1").select(
+            "bucket", F.col("largest.component").alias("main"))
+        active = stored(labelled.join(unsettled, "bucket"), "open")
+        if active.isEmpty():
             break
-        met = stored(labelled.join(chosen, "bucket"), "met")
-        pairs = met.where("component <> own").select(
+        if turn == 2:
+            active = stored(active.join(_able(bags, active.select("id").distinct(), least), "id", "left_semi"), "open")
+        chosen = stored(_chosen(active, turn).withColumnRenamed("component", "own"), "chosen")
+        pairs = active.join(chosen, "bucket").where("component <> own").select(
             F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct()
         one = bags.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("bag").alias("bag_a"))
         other = bags.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("bag").alias("bag_b"))
@@ -210,8 +251,9 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         merged = components(found)
         known = stored(involved.join(merged, "id", "left").select(
             "id", F.coalesce("component", "id").alias("component")), "components")
-        open_entries = stored(met.groupBy("id", "bucket").agg(
-            F.bool_or(F.col("chosen") | (F.col("id") == F.col("center"))).alias("chosen")), "open")
+        open_entries = active.join(
+            chosen.select("bucket", F.col("center").alias("id"), F.lit(True).alias("new")), ["bucket", "id"], "left"
+        ).select("id", "bucket", (F.col("chosen") | F.col("new").isNotNull()).alias("chosen"))
     if found is not None:
         links = links.union(found)
     classes = components(links)

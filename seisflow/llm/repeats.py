@@ -96,18 +96,21 @@ def _single_suffixes(texts: DataFrame, length: int) -> DataFrame:
     def run(batches):
         rolling = Rolling()
         for batch in batches:
+            found = []
             for doc, text, listed in zip(*(batch.column(c).to_pylist() for c in ("doc", "text", "runs"))):
-                whole = text.encode()
-                for low, high in {(r["low"], r["high"]) for r in listed}:
-                    data = np.frombuffer(whole, np.uint8, high - low + length, low)
-                    sums, at = rolling.sums(data), np.arange(high - low + 1)
-                    lead = np.lib.stride_tricks.sliding_window_view(data, 8)[:len(at)]
-                    start = pa.array(at + low)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.ascontiguousarray(lead).view(">i8").ravel().astype(np.int64)),
-                         pa.array(rolling.stretches(sums, at, at + length).view(np.int64)),
-                         pa.array(np.full(len(at), doc)), start, start],
-                        ["first", "second", "doc", "low", "high"])
+                whole, listed = text.encode(), sorted({(r["low"], r["high"]) for r in listed})
+                for some in grouped(listed, [b - a for (a, _), (b, _) in zip(listed, listed[1:] + listed[-1:])], PIECE):
+                    begin, end = some[0][0], some[-1][1] + length
+                    data = np.frombuffer(whole, np.uint8, end - begin, begin)
+                    at = np.concatenate([np.arange(low, high + 1) for low, high in some]) - begin
+                    lead = np.lib.stride_tricks.sliding_window_view(data, 8)[at].view(">i8").ravel()
+                    found.append((lead, rolling.stretches(rolling.sums(data), at, at + length).view(np.int64),
+                                  np.full(len(at), doc), at + begin))
+            if found:
+                lead, digest, doc, start = (np.concatenate(x) for x in zip(*found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (lead.astype(np.int64), digest, doc, start, start)],
+                    ["first", "second", "doc", "low", "high"])
 
     return texts.mapInArrow(run, ROW)
 
