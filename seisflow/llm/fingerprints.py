@@ -26,7 +26,7 @@ from seisflow.llm.rolling import Rolling
 #: Texts under so many bytes also carry the digests of their words, or of their characters.
 SHORT, TINY = 1024, 48
 STRETCH = 1 << 20
-#: A clause ends at every seventh space or so, told by the bytes before it.
+#: A clause ends at every seventh space or so, told by so many bytes of its line before it.
 CONTEXT = 12
 
 
@@ -49,7 +49,9 @@ def fingerprint(text: str | None, rolling: Rolling) -> str:
         data = np.frombuffer(whole, np.uint8, min(STRETCH, len(whole) - at), at)
         sums, line = rolling.sums(data), data == 10
         spaces = np.flatnonzero((data == 32) | ((data >= 9) & (data <= 13)))
-        known = rolling.stretches(sums, np.maximum(spaces - CONTEXT, 0), spaces)
+        lines = np.concatenate([[0], np.flatnonzero(line) + 1])
+        begin = lines[np.searchsorted(lines, spaces, "right") - 1]
+        known = rolling.stretches(sums, np.maximum(spaces - CONTEXT, begin), spaces)
         ends = spaces[(known % np.uint64(7) == 0) | line[spaces]] + 1
         if not len(ends) or ends[-1] != len(data):
             ends = np.append(ends, len(data))
