@@ -10,16 +10,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: A decimal number, with an exponent or without.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _number(c: Column | str) -> Column:
+    """The text if it is a decimal number, else NULL: no ``NaN``, ``inf``, ``12d`` or ``0x1p3``."""
+    text = _col(c).cast("string")
+    return F.when(text.rlike(NUMBER), text)
+
+
 def lenient_float(c: Column | str) -> Column:
     """Text to a 32-bit float; surrounding white space is ignored, bad text is NULL."""
-    return _col(c).try_cast("float")
+    return _number(c).try_cast("float")
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -28,13 +38,14 @@ def lenient_int(c: Column | str) -> Column:
     The text goes through double first, so ``12.0`` is accepted; bad text and
     values out of the int range are NULL.
     """
-    return _col(c).try_cast("double").try_cast("int")
+    return _number(c).try_cast("double").try_cast("int")
 
 
 def parse_time(c: Column | str) -> Column:
     """ISO 8601 text to a timestamp; a zone or ``Z`` is honoured, none means UTC
-    (the session zone), and unparseable text is NULL."""
-    return _col(c).try_cast("timestamp")
+    (the session zone), and unparseable text, or text without a full date, is NULL."""
+    text = _col(c).cast("string")
+    return F.when(text.rlike(r"^\s*[+-]?[0-9]{4,6}-[0-9]{1,2}-[0-9]{1,2}"), text).try_cast("timestamp")
 
 
 def year_of(c: Column | str) -> Column:
@@ -146,5 +157,6 @@ def decode_json(value: Column | str, names: Sequence[str]) -> Column:
     Extra keys are ignored; a missing key, a key in another case or a payload
     that is not a JSON object gives NULL fields.
     """
-    return F.from_json(_col(value).cast("string"), json_text_schema(names),
-                       {"mode": "PERMISSIVE"})
+    only = F.from_json(F.concat(F.lit("["), _col(value).cast("string"), F.lit("]")),
+                       ArrayType(json_text_schema(names)), {"mode": "PERMISSIVE"})
+    return F.when(F.size(only) == 1, F.get(only, F.lit(0)))

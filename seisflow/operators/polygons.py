@@ -29,8 +29,7 @@ STRIP_DEGREES = 1.0
 
 def _normalise(wkt: Column) -> Column:
     """Upper-case, no blanks around brackets and commas, single blanks elsewhere."""
-    t = F.upper(F.trim(wkt))
-    t = F.regexp_replace(t, r"\s+", " ")
+    t = F.upper(F.trim(F.regexp_replace(wkt, r"\s+", " ")))
     return F.regexp_replace(t, r" ?([(),]) ?", "$1")
 
 

@@ -105,13 +105,13 @@ def with_doc_id(df: DataFrame, report: str) -> DataFrame:
 
 def index_and_console_sink(report: str, index_path: str, index_format: str = "json",
                            index_options: dict[str, str] | None = None,
-                           console_rows: int = 20) -> Callable[[DataFrame, int], None]:
+                           console: bool = True) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing a batch to the index and the console.
 
     With a file format the batch goes to ``<index_path>/batch=<id>``, replaced
     when a batch is retried; with a search-index connector format the document
-    id makes the write an upsert. The console shows at most ``console_rows``
-    rows per batch, values untruncated.
+    id makes the write an upsert. The console gets every row as a line of
+    JSON, a partition at a time.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         docs = with_doc_id(batch, report).persist(StorageLevel.MEMORY_AND_DISK)
@@ -122,8 +122,9 @@ def index_and_console_sink(report: str, index_path: str, index_format: str = "js
             else:
                 (docs.write.mode("append").format(index_format)
                  .options(**(index_options or {})).save(index_path))
-            if console_rows > 0:
-                docs.show(console_rows, truncate=False)
+            if console:
+                for row in docs.select(F.to_json(F.struct("*"))).toLocalIterator():
+                    print(f"{report} {row[0]}")
         finally:
             docs.unpersist()
     return sink
@@ -131,7 +132,7 @@ def index_and_console_sink(report: str, index_path: str, index_format: str = "js
 
 def start_monitor(spark: SparkSession, raw_stream: DataFrame, statics: Statics,
                   checkpoint_root: str, index_root: str, index_format: str = "json",
-                  index_options: dict[str, str] | None = None, console_rows: int = 20,
+                  index_options: dict[str, str] | None = None, console: bool = True,
                   reports: list[str] | None = None,
                   state_partitions: int | None = None) -> dict[str, StreamingQuery]:
     """Start one append-mode query per report; returns them by report name.
@@ -156,7 +157,7 @@ def start_monitor(spark: SparkSession, raw_stream: DataFrame, statics: Statics,
                 .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
                 .foreachBatch(index_and_console_sink(
                     name, f"{index_root.rstrip('/')}/{name}", index_format, index_options,
-                    console_rows))
+                    console))
                 .start())
     except Exception:
         stop_all(started)
