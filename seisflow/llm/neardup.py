@@ -7,9 +7,12 @@ with the probability of their weighted Jaccard similarity. Intervals double in w
 shingle repeated a thousand times costs ten processes. Processes stop once they are later
 than the latest earliest time.
 
-Bands of the signature gather candidates. In a bucket every member meets one chosen member,
-not each other; further members are chosen only while members that haven't met are not known
-to be of one class. Candidates are verified on their whole multisets.
+Bands of the signature gather candidates. In a bucket every member meets the most typical
+one, not each other. Where that leaves a bucket in several classes, its members meet others
+with which they share one of their rarest shingles: a text too far from the typical one has
+rare shingles of its own, and every link needs some of them. No link is lost by this, and a
+large group costs pairs in proportion to its size. Candidates are verified on their whole
+multisets.
 """
 
 from __future__ import annotations
@@ -28,8 +31,6 @@ from seisflow.llm.tokens import grouped
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 BATCH_CHARS = 1_000_000
-#: Members of the largest component that the rest of a bucket meets in the first turns.
-GATHER = (1, 4, 8)
 STEP, SIDE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 
@@ -154,12 +155,28 @@ def similarity(one, other):
     return one.combine(other, alike).astype(float)
 
 
-def _able(bags: DataFrame, ids: DataFrame, least: float) -> DataFrame:
-    """Those of ``ids`` that may have a link among them.
+def _linked(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Those (a, b) of ``pairs`` whose multisets are alike enough."""
+    one = bags.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("bag").alias("bag_a"))
+    other = bags.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("bag").alias("bag_b"))
+    return (pairs.join(one.select("a", "n_a"), "a").join(other.select("b", "n_b"), "b")
+            .where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * least).select("a", "b")
+            .join(one, "a").join(other, "b")
+            .where(similarity("bag_a", "bag_b") >= least).select("a", "b"))
 
-    A link needs ``least`` of a document's shingles in one other document, so that share must
-    be in others at all. This lets go of documents that only have a frequent passage in common,
-    without a look at their pairs.
+
+def _typical(entries: DataFrame) -> DataFrame:
+    """(bucket, center): the member that shares its buckets with most others."""
+    met = entries.groupBy("id").agg(F.sum("size").alias("met"))
+    return entries.join(met, "id").groupBy("bucket").agg(
+        F.max(F.struct("met", "id")).getField("id").alias("center"))
+
+
+def _rarest(bags: DataFrame, active: DataFrame, least: float) -> DataFrame:
+    """(item, id, component, n, left) for the shingles of which any link of a text needs one.
+
+    Shingles stand in order of the texts that hold them, rarest first; ``left`` counts those
+    from this one on. Two linked texts first agree where both still have enough left.
     """
     def items(batches):
         for batch in batches:
@@ -168,30 +185,34 @@ def _able(bags: DataFrame, ids: DataFrame, least: float) -> DataFrame:
                 [batch.column("id").take(pa.array(np.repeat(np.arange(len(own)), [len(x) for x in own]))),
                  pa.array(np.concatenate(own) if own else np.zeros(0, np.int64))], ["id", "item"])
 
-    own = bags.join(ids, "id", "left_semi")
+    own = bags.join(active, "id")
     rows = own.select("id", "bag").mapInArrow(
         items, f"id {bags.schema['id'].dataType.simpleString()}, item bigint")
-    frequent = stored(rows.groupBy("item").count().where("count > 1").select("item"), "frequent-shingles")
-    met = rows.join(frequent, "item").groupBy("id").agg(F.count("*").alias("met"))
-    return own.select("id", "n").join(met, "id").where(F.col("met") >= F.col("n") * least).select("id")
-
-
-def _chosen(active: DataFrame, turn: int) -> DataFrame:
-    """(bucket, center, component): the members that the others of their bucket meet next.
-
-    The first turns choose a few members of each bucket's largest component, for the rest to
-    find a link to it. Later ones take members of small components, twice as many each turn,
-    until all have met. The draw is the same in all buckets, so that pairs repeat.
-    """
-    free = active.where("not chosen")
-    if turn <= len(GATHER):
-        free, slots, size = free.where("component = main"), GATHER[turn - 1], F.lit(0)
-    else:
-        slots, size = 2 ** (turn - len(GATHER) - 1), (F.col("component") == F.col("main")).cast("int")
-    draw = F.struct(size.alias("size"), F.xxhash64(F.lit(turn), F.col("id")).alias("draw"), "id", "component")
-    return free.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot")).agg(
-        F.min(draw).alias("pick")).select(
-        "bucket", F.col("pick.id").alias("center"), F.col("pick.component").alias("component"))
+    frequent = stored(rows.groupBy("item").agg(F.count("*").alias("held")).where("held > 1"), "frequent-shingles")
+    ranked = rows.join(frequent, "item").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("held", "item"))).alias("ranked"))
+    return (own.select("id", "component", "n").join(ranked, "id")
+            .withColumn("needed", F.floor(F.size("ranked") - F.col("n") * least + 1e-6).cast("int") + 1)
+            .where("needed > 0")
+            .select("id", "component", "n", F.size("ranked").alias("shared"),
+                    F.posexplode(F.slice("ranked", 1, F.col("needed"))).alias("at", "shingle"))
+            .select("shingle.item", "id", "component", "n", (F.col("shared") - F.col("at")).alias("left")))
+
+
+def _rare_pairs(rarest: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) across components that may be linked, by the shingles of ``_rarest``."""
+    sizes = rarest.groupBy("item", "component").agg(F.count("*").alias("size"))
+    mains = sizes.groupBy("item").agg(
+        F.count("*").alias("parts"), F.max(F.struct("size", "component")).getField("component").alias("main")
+    ).where("parts > 1").select("item", "main")
+    every = stored(rarest.join(mains, "item"), "rare-shingles")
+    # Of two components one at least isn't the largest, so its members look for the others.
+    others = every.where("component <> main").select(
+        "item", F.col("id").alias("a"), F.col("component").alias("own"), F.col("n").alias("n_a"),
+        F.col("left").alias("left_a"))
+    enough = F.least("left", "left_a") * (1 + least) >= (F.col("n") + F.col("n_a")) * least - 1e-6
+    met = every.join(others, "item").where(enough & F.expr("component <> own and (component = main or a < id)"))
+    return met.select(F.least("id", "a").alias("a"), F.greatest("id", "a").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
@@ -211,51 +232,23 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     sketches = _sketches(texts.where("id is not null"), words)
     entries = stored(sketches.join(members.select("first").distinct().withColumnRenamed("first", "id"), "id")
                      .select("id", F.explode("bands").alias("bucket")).distinct(), "buckets")
-    crowded = entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    entries = stored(entries.join(crowded.select("bucket"), "bucket"), "shared-buckets")
+    crowded = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    entries = stored(entries.join(crowded, "bucket"), "shared-buckets")
     involved = entries.select("id").distinct()
     bags = stored(_multisets(texts.join(involved, "id", "left_semi"), words).dropDuplicates(["id"]), "multisets")
 
-    links = members.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    known = stored(involved.select("id", F.col("id").alias("component")), "components")
-    open_entries = stored(entries.withColumn("chosen", F.lit(False)), "open")
-    found = None
-    turn = 0
-    while True:
-        turn += 1
-        labelled = open_entries.join(known, "id")
-        sizes = labelled.groupBy("bucket", "component").agg(
-            F.count("*").alias("size"), F.count_if(~F.col("chosen")).alias("open"))
-        # A bucket is done when one component alone has members that weren't chosen yet:
-        # every pair across components then holds a chosen one, and has met.
-        largest = F.max(F.struct("size", F.xxhash64("component").alias("draw"), "component"))
-        unsettled = sizes.groupBy("bucket").agg(
-            F.count_if(F.col("open") > 0).alias("open"), largest.alias("largest")).where("open > 1").select(
-            "bucket", F.col("largest.component").alias("main"))
-        active = stored(labelled.join(unsettled, "bucket"), "open")
-        if active.isEmpty():
-            break
-        if turn == 2:
-            active = stored(active.join(_able(bags, active.select("id").distinct(), least), "id", "left_semi"), "open")
-        chosen = stored(_chosen(active, turn).withColumnRenamed("component", "own"), "chosen")
-        pairs = active.join(chosen, "bucket").where("component <> own").select(
-            F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct()
-        one = bags.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("bag").alias("bag_a"))
-        other = bags.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("bag").alias("bag_b"))
-        checked = (pairs.join(one.select("a", "n_a"), "a").join(other.select("b", "n_b"), "b")
-                   .where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * least).select("a", "b")
-                   .join(one, "a").join(other, "b")
-                   .where(similarity("bag_a", "bag_b") >= least).select("a", "b"))
-        new = stored(checked, "near-links")
-        found = new if found is None else found.union(new)
-        merged = components(found)
-        known = stored(involved.join(merged, "id", "left").select(
-            "id", F.coalesce("component", "id").alias("component")), "components")
-        open_entries = active.join(
-            chosen.select("bucket", F.col("center").alias("id"), F.lit(True).alias("new")), ["bucket", "id"], "left"
-        ).select("id", "bucket", (F.col("chosen") | F.col("new").isNotNull()).alias("chosen"))
-    if found is not None:
-        links = links.union(found)
+    entries = stored(entries.join(_typical(entries), "bucket").where("id <> center"), "centers")
+    pairs = entries.select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct()
+    found = stored(_linked(pairs, bags, least), "near-links")
+    labelled = stored(entries.join(components(found), "id", "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("component")), "components")
+    unsettled = labelled.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    active = stored(labelled.join(unsettled, "bucket").select("id", "component").distinct(), "unsettled")
+    rare = stored(_linked(_rare_pairs(_rarest(bags, active, least), least), bags, least), "rare-links")
+
+    links = (members.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+             .union(found).union(rare))
     classes = components(links)
     return (texts.select("id").join(classes, "id", "left")
             .select(F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("class_id")))

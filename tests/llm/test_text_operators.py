@@ -115,6 +115,30 @@ def test_near_copies_share_a_class(docs):
     assert classes[13] == 13 and len(classes) == docs.count()
 
 
+def test_classes_of_an_edited_text_match_all_pairs(spark):
+    """Copies of one made-up text with few to many edits: some link only to others, not to the original."""
+    draw = random.Random(9)
+    first = [f"w{draw.randrange(10**6)}" for _ in range(150)]
+    texts = [first]
+    for _ in range(160):
+        words = list(draw.choice([first, texts[-1]]))
+        for at in draw.sample(range(150), draw.choice([1, 3, 4, 5, 6, 7])):
+            words[at] = f"w{draw.randrange(10**6)}"
+        texts.append(words)
+    bags = [Counter(tuple(t[i:i + 5]) for i in range(146)) for t in texts]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            both = (bags[a] & bags[b]).total()
+            if both >= 0.8 * (292 - both):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if x == high else x for x in expected]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    classes = dict(neardup.near_duplicates(docs).collect())
+    assert 1 < len(set(expected)) < len(texts)
+    assert [classes[k] for k in range(len(texts))] == expected
+
+
 def test_signatures_estimate_weighted_similarity():
     weights = [Counter({k: k % 7 + 1 for k in range(300)}), Counter({k: k % 5 + 1 for k in range(60, 360)})]
     true = (weights[0] & weights[1]).total() / (weights[0] | weights[1]).total()
