@@ -139,6 +139,14 @@ def test_classes_of_an_edited_text_match_all_pairs(spark):
     assert [classes[k] for k in range(len(texts))] == expected
 
 
+def test_only_keeps_the_rows_of_the_given_ids(spark):
+    texts = spark.range(-3000, 3000).selectExpr("id", "cast(id as string) text")
+    ids = texts.where("id % 7 = 0").select("id")
+    kept = neardup._only(texts, ids).collect()
+    assert sorted(r.id for r in kept) == [k for k in range(-3000, 3000) if k % 7 == 0]
+    assert all(r.text == str(r.id) for r in kept)
+
+
 def test_signatures_estimate_weighted_similarity():
     weights = [Counter({k: k % 7 + 1 for k in range(300)}), Counter({k: k % 5 + 1 for k in range(60, 360)})]
     true = (weights[0] & weights[1]).total() / (weights[0] | weights[1]).total()
