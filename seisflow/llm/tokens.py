@@ -13,9 +13,11 @@ from tokenizers import Tokenizer
 
 #: Before a single space that a visible character follows, byte-level splitting always cuts.
 CUT = re.compile(r"(?= \S)")
-BATCH = 2_000
+#: A piece whose only space comes first: of its ids, only the first stands for a space.
+WORD = re.compile(r" \S[^ ]*")
+BATCH = 500
 #: Pieces a process remembers at most, and the longest it remembers.
-ROOM, LONG = 400_000, 64
+ROOM, LONG = 1_000_000, 64
 
 
 def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -44,24 +46,37 @@ class TextEncoder:
         if parts and _cuts_at_spaces(parts):
             known[""] = b""
         self.piecewise = "" in known
+        if self.piecewise:
+            vocabulary = tokenizer.get_vocab()
+            self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+            # Byte-level vocabularies write a space as this letter.
+            self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+
+    def _plain(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in
+                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of ``pieces``; words go through the tokenizer many at a time."""
+        words = [p for p in pieces if WORD.fullmatch(p)]
+        for at in range(0, len(words), BATCH):
+            some = words[at:at + BATCH]
+            ids, = self._plain(["".join(some)])
+            cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            self.known.update(zip(some, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+        others = [p for p in pieces if p and not WORD.fullmatch(p)]
+        self.known.update(zip(others, [ids.tobytes() for ids in self._plain(others)]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.piecewise:
-            return [np.array(e.ids, "<u4").tobytes() for e in
-                    self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            return [ids.tobytes() for ids in self._plain(texts)]
         known, pieces = self.known, [CUT.split(t) for t in texts]
         if len(known) > ROOM:
             known.clear()
             known[""] = b""
         new = list({p for own in pieces for p in own if p not in known})
-        for at in range(0, len(new), BATCH):
-            some = new[at:at + BATCH]
-            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            of = np.array(found.word_ids, np.int64)
-            cuts = (4 * np.searchsorted(of, np.arange(len(some) + 1))).tolist()
-            for piece, a, b in zip(some, cuts, cuts[1:]):
-                known[piece] = ids[a:b]
+        self._learn(new)
         out = [b"".join(map(known.__getitem__, own)) for own in pieces]
         for piece in new:
             if len(piece) > LONG:
