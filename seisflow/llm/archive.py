@@ -103,7 +103,10 @@ def decode_stretch(block: dict, checkpoint: int, freqs: np.ndarray, starts: np.n
 
 def encode_segment(ids: np.ndarray) -> dict:
     """One frequency table and the blocks that share it."""
-    used, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    used = np.flatnonzero(counts)
+    places, counts = np.cumsum(counts > 0) - 1, counts[used]
+    symbols = places[ids]
     freqs = scaled(counts) if len(used) else counts
     starts = (np.cumsum(freqs) - freqs).astype(np.uint64)
     table = zlib.compress(np.concatenate([np.diff(used, prepend=0), freqs]).astype("<u4").tobytes())
