@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 #: Before a single space that a visible character follows, byte-level splitting always cuts.
 CUT = re.compile(r"(?= \S)")
+LOOSE = re.compile(r" (?!\S)")
 #: A piece whose only space comes first: of its ids, only the first stands for a space.
 WORD = re.compile(r" \S[^ ]*")
 BATCH = 500
@@ -56,26 +57,27 @@ class TextEncoder:
         return [np.array(e.ids, "<u4") for e in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of ``pieces``; words go through the tokenizer many at a time."""
-        words = [p for p in pieces if WORD.fullmatch(p)]
+        words, others = [], []
+        for piece in pieces:
+            (words if WORD.fullmatch(piece) else others).append(piece)
         for at in range(0, len(words), BATCH):
             some = words[at:at + BATCH]
             ids, = self._plain(["".join(some)])
             cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
             data = ids.tobytes()
             self.known.update(zip(some, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
-        others = [p for p in pieces if p and not WORD.fullmatch(p)]
         self.known.update(zip(others, [ids.tobytes() for ids in self._plain(others)]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.piecewise:
             return [ids.tobytes() for ids in self._plain(texts)]
-        known, pieces = self.known, [CUT.split(t) for t in texts]
+        known, pieces = self.known, list(map(_pieces, texts))
         if len(known) > ROOM:
             known.clear()
             known[""] = b""
-        new = list({p for own in pieces for p in own if p not in known})
+        new = set().union(*pieces).difference(known)
         self._learn(new)
         out = [b"".join(map(known.__getitem__, own)) for own in pieces]
         for piece in new:
@@ -84,6 +86,14 @@ class TextEncoder:
         return out
 
 
+def _pieces(text: str) -> list[str]:
+    """``text`` divided at ``CUT``."""
+    if LOOSE.search(text):
+        return CUT.split(text)
+    first, *words = text.split(" ")
+    return [first, *map(" ".__add__, words)]
+
+
 def _cuts_at_spaces(parts: dict) -> bool:
     split = parts.get("pre_tokenizer") or {}
     return (split.get("type") == "ByteLevel" and split.get("use_regex", True)
