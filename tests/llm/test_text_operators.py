@@ -43,6 +43,19 @@ def ids(spark, rows):
     return {r[0]: tokenizer.encode(r[1] or "", add_special_tokens=False).ids for r in rows}
 
 
+def test_pieces_have_the_ids_of_whole_texts(spark):
+    # Made-up mixtures of spaces, marks and letters, where cuts could go wrong.
+    draw = random.Random(3)
+    parts = ["a", "b", " ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "é", "中", "\u0120", "'s", "1", ".",
+             "<|endoftext|>", "\u3000", "\u200b"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(3000)]
+    tokenizer = tokens.shared_tokenizer(spark).value[0]
+    encoder = tokens.TextEncoder(tokenizer, {})
+    want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+
+
 def test_token_files_give_back_all_ids(docs, ids, tmp_path):
     archive.write_token_files(docs, str(tmp_path / "files"))
     start = 0
