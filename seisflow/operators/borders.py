@@ -5,8 +5,9 @@ not overlap. Edges are paired through a coarse grid (an equi-join on cell, each
 pair kept only in the cell holding the corner of their box overlap, so no
 de-duplication is needed); each edge pair yields a common collinear piece, a
 contact point or a proper crossing. Interior overlap is then detected by
-testing probe points (vertices, and points just either side of each common
-piece) for strict containment in both records.
+testing probe points (vertices, points between contacts along an edge, and
+points just either side of each common piece) for strict containment in both
+records.
 """
 
 from __future__ import annotations
@@ -94,7 +95,8 @@ def _pair_contacts(p: DataFrame) -> DataFrame:
     return p.select(
         F.col("a_rec_id").alias("rec_a"), F.col("b_rec_id").alias("rec_b"),
         F.col("a_plate_name").alias("plate"), F.col("b_plate_name").alias("neighbor_plate"),
-        piece.alias("piece"), point.alias("point"), proper.alias("proper"))
+        piece.alias("piece"), point.alias("point"), proper.alias("proper"),
+        a_edge.alias("edge_a"), b_edge.alias("edge_b"))
 
 
 def _ordered(p: Column, q: Column) -> Column:
@@ -105,11 +107,39 @@ def _ordered(p: Column, q: Column) -> Column:
                     second["x"].alias("x2"), second["y"].alias("y2"))
 
 
+def _between_contacts(contacts: DataFrame, edge: str, need_a: bool) -> DataFrame:
+    """The middle of each stretch of an edge between contacts with the other record.
+
+    A stretch on no common piece lies wholly inside or wholly outside the other
+    record, also where all vertices lie on its boundary."""
+    x1, y1 = F.col("edge.x1"), F.col("edge.y1")
+    dx, dy = F.col("edge.x2") - x1, F.col("edge.y2") - y1
+
+    def along(p: Column) -> Column:
+        return ((p["x"] - x1) * dx + (p["y"] - y1) * dy) / (dx * dx + dy * dy)
+
+    met = (contacts.filter("piece is not null or point is not null")
+           .groupBy("rec_a", "rec_b", F.col(edge).alias("edge"))
+           .agg(F.collect_list("point").alias("points"), F.collect_list("piece").alias("pieces"))
+           .filter((dx != 0) | (dy != 0)))
+    common = F.transform("pieces", lambda s: F.struct(
+        F.least(along(s["p"]), along(s["q"])).alias("lo"), F.greatest(along(s["p"]), along(s["q"])).alias("hi")))
+    stops = met.withColumn("common", common).withColumn("stops", F.array_sort(F.array_distinct(F.concat(
+        F.array(F.lit(0.0), F.lit(1.0)), F.transform("points", along),
+        F.transform("common", lambda c: c["lo"]), F.transform("common", lambda c: c["hi"])))))
+    middles = F.zip_with(F.slice("stops", F.lit(1), F.size("stops") - 1), F.slice("stops", F.lit(2), F.size("stops")),
+                         lambda t, u: (t + u) / 2)
+    free = F.filter(middles, lambda t: ~F.exists("common", lambda c: (c["lo"] <= t) & (t <= c["hi"])))
+    return stops.withColumn("t", F.explode(free)).select(
+        "rec_a", "rec_b", (x1 + F.col("t") * dx).alias("x"), (y1 + F.col("t") * dy).alias("y"),
+        F.lit(need_a).alias("need_a"))
+
+
 def _probes(outlines: DataFrame, contacts: DataFrame) -> DataFrame:
     """Probe points whose strict containment in both records of a pair shows
     overlapping interiors: each record's vertices (tested against the other
-    record, exact since vertices are stored values) and points just either side
-    of common pieces (tested against both)."""
+    record, exact since vertices are stored values), points between contacts
+    (likewise) and points just either side of common pieces (tested against both)."""
     e = polygons.boundary_edges(outlines)
     own = e.select("rec_id", F.col("x1").alias("x"), F.col("y1").alias("y")).distinct()
     pairs = contacts.select("rec_a", "rec_b").distinct()
@@ -131,7 +161,9 @@ def _probes(outlines: DataFrame, contacts: DataFrame) -> DataFrame:
                         (F.col("mx") + F.col("s") * SIDE_PROBE_DEGREES * F.col("nx")).alias("x"),
                         (F.col("my") + F.col("s") * SIDE_PROBE_DEGREES * F.col("ny")).alias("y"),
                         F.lit(None).cast("boolean").alias("need_a"))
-    return vert.unionByName(vert_b).unionByName(side)
+    return (vert.unionByName(vert_b).unionByName(side)
+            .unionByName(_between_contacts(contacts, "edge_a", False))
+            .unionByName(_between_contacts(contacts, "edge_b", True)))
 
 
 def shared_border_parts(outlines: DataFrame, grid_deg: float = EDGE_GRID_DEGREES) -> DataFrame:

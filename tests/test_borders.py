@@ -32,6 +32,14 @@ def test_overlapping_or_identical_records_do_not_touch(spark):
     assert p.count() == 0
 
 
+def test_an_inscribed_record_does_not_touch(spark):
+    inscribed = "POLYGON ((5 0, 10 5, 5 10, 0 5, 5 0))"
+    outside = "POLYGON ((10 5, 15 0, 20 5, 15 10, 10 5))"
+    p = parts_of(spark, [("A", sq(0, 0, 10, 10)), ("B", inscribed), ("C", outside)])
+    got = {(r["plate"], r["neighbor_plate"]) for r in p.collect()}
+    assert got == {("A", "C"), ("B", "C")}
+
+
 def test_partial_edge_overlap_without_common_vertex(spark):
     p = parts_of(spark, [("A", sq(0, 0, 10, 10)), ("B", sq(10, 2, 14, 6))])
     segs = PB.shared_border_segments(p).collect()
