@@ -89,3 +89,18 @@ def test_plate_border_summary_counts_both_sides(spark):
     assert got["A"] == (2, 1, pytest.approx(10.0))
     assert got["B"] == (2, 2, pytest.approx(20.0))
     assert got["C"] == (2, 1, pytest.approx(10.0))
+
+
+def test_border_activity_by_year(spark):
+    p = parts_of(spark, [("A", sq(0, 0, 10, 10)), ("B", sq(10, 0, 20, 10)), ("C", sq(0, 10, 10, 20))])
+    quakes = spark.createDataFrame(
+        [("e1", "2001-01-01", 7.5, 5.0, 9.0, "A"), ("e2", "2001-02-01", 7.1, 4.0, 9.5, "A"),
+         ("e3", "2001-03-01", 2.0, 9.0, 5.0, "A"), ("e4", "2001-03-01", 0.05, 9.0, 5.0, "A"),
+         ("e5", "2002-01-01", 8.0, 9.0, 5.0, "A"), ("e6", "2002-01-01", 3.0, 9.0, 5.0, None)],
+        "id string, day string, magnitude float, latitude float, longitude float, plate_name string"
+    ).selectExpr("*", "cast(day as timestamp) as time", "'earthquake' as type")
+    peak = PB.peak_plate_borders(quakes, p)
+    assert [tuple(r) for r in peak.collect()] == [(2001, "A", "B", 2), (2001, "A", "C", 1)]
+    assert [tuple(r) for r in PB.top_peak_borders(peak, 1).collect()] == [(2001, "A", "B", 2)]
+    assert [tuple(r) for r in PB.yearly_border_activity(quakes, p).collect()] == [
+        (2001, "A", "B", 2), (2001, "A", "C", 1), (2002, "A", "C", 1)]
