@@ -184,6 +184,15 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(v[0] - v[1]) <= 9 for v in taken.values())
 
 
+@pytest.mark.parametrize("blank", [None, " \n"])
+def test_mix_keeps_the_rows_of_a_source_without_words(spark, blank):
+    rows = [(i, blank if i % 3 else "some words", "en", "blank" if i % 3 else "other", "") for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = {r.doc_id: (r.size, r.source_size, r.target, r.copies) for r in mixing.mix_sources(docs).collect()}
+    assert mixed == {i: (0, 0, 0.0, 0) if i % 3 else (2, 40, 40.0, 1) for i in range(60)}
+    assert mixing.mixed_documents(docs).count() == 20
+
+
 def test_toxic_words_are_learned_and_generalise(spark):
     """The insults are made up for the test."""
     draw = random.Random(1)
