@@ -33,16 +33,17 @@ def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
+    """Encodes texts to little-endian unsigned 32-bit ids, adding no special tokens.
 
     Byte-level tokenizers treat the text between two cuts (``CUT``) on its own, so each
     distinct piece goes through the tokenizer once and its ids are remembered, for up to
-    ``ROOM`` pieces. Other tokenizers get the whole texts.
+    ``ROOM`` pieces. Texts that hold one of the tokenizer's added tokens, such as
+    <|endoftext|>, go through it whole, as do all texts with other tokenizers.
     """
 
     def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes]):
         self.tokenizer, self.known = tokenizer, known
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         parts = json.loads(tokenizer.to_str()) if "" not in known else None
         if parts and _cuts_at_spaces(parts):
             known[""] = b""
@@ -73,6 +74,15 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.piecewise:
             return [ids.tobytes() for ids in self._plain(texts)]
+        whole = [at for at, text in enumerate(texts) if any(token in text for token in self.added)]
+        if not whole:
+            return self._by_pieces(texts)
+        out = dict(zip(whole, [ids.tobytes() for ids in self._plain([texts[at] for at in whole])]))
+        others = [at for at in range(len(texts)) if at not in out]
+        out.update(zip(others, self._by_pieces([texts[at] for at in others])))
+        return [out[at] for at in range(len(texts))]
+
+    def _by_pieces(self, texts: list[str]) -> list[bytes]:
         known, pieces = self.known, list(map(_pieces, texts))
         if len(known) > ROOM:
             known.clear()
@@ -98,7 +108,7 @@ def _cuts_at_spaces(parts: dict) -> bool:
     split = parts.get("pre_tokenizer") or {}
     return (split.get("type") == "ByteLevel" and split.get("use_regex", True)
             and not split.get("add_prefix_space") and not parts.get("normalizer")
-            and all(t["special"] for t in parts.get("added_tokens", [])))
+            and not any(" " in t["content"] for t in parts.get("added_tokens", [])))
 
 
 def grouped(values: list, sizes: list[int], most: int):

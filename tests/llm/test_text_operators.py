@@ -39,7 +39,6 @@ def docs(spark, rows):
 @pytest.fixture(scope="module")
 def ids(spark, rows):
     tokenizer = tokens.shared_tokenizer(spark).value[0]
-    tokenizer.encode_special_tokens = True
     return {r[0]: tokenizer.encode(r[1] or "", add_special_tokens=False).ids for r in rows}
 
 
@@ -49,9 +48,10 @@ def test_pieces_have_the_ids_of_whole_texts(spark):
     parts = ["a", "b", " ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "é", "中", "\u0120", "'s", "1", ".",
              "<|endoftext|>", "\u3000", "\u200b"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(3000)]
-    tokenizer = tokens.shared_tokenizer(spark).value[0]
-    encoder = tokens.TextEncoder(tokenizer, {})
-    want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    untouched = tokens.shared_tokenizer(spark).value[0]
+    encoder = tokens.TextEncoder(tokens.shared_tokenizer(spark).value[0], {})
+    want = [e.ids for e in untouched.encode_batch(texts, add_special_tokens=False)]
+    assert untouched.token_to_id("<|endoftext|>") in want[[("<|endoftext|>" in t) for t in texts].index(True)]
     for _ in range(2):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
 
