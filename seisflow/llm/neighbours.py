@@ -100,17 +100,19 @@ def nearest(vectors: DataFrame, is_query: Column, *, vec_id: str = "vec_id",
     """The ``top`` vectors with the largest inner product for each row where ``is_query`` holds.
 
     Returns query_id, rank from 1, vec_id and score, ties to the smaller vec_id. Null, zero and
-    non-finite vectors, those of another length than the longest, and rows with a null id take
-    no part. Rows that repeat a query's id aren't its neighbours. If a query finds too few in
-    the visited buckets of a shard, it ranks the whole shard.
+    non-finite vectors, those of another length than the most frequent, and rows with a null id
+    take no part. Rows that repeat a query's id aren't its neighbours. If a query finds too few
+    in the visited buckets of a shard, it ranks the whole shard.
     """
     rows = vectors.select(named(vec_id).cast("long").alias("vec_id"),
                           named(embedding).cast("array<double>").alias("vector"), is_query.alias("asks"))
     rows = rows.where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    length, n, asked, longest = rows.agg(F.max(F.size("vector")), F.count("*"), F.count_if("asks"), F.max(norm)).first()
+    length, n, asked, longest = rows.groupBy(F.size("vector").alias("length")).agg(
+        F.count("*").alias("n"), F.count_if("asks"), F.max(norm)).orderBy(
+        F.desc("n"), F.desc("length")).first() or (0, 0, 0, None)
     shards, blocks = -(-n // SHARD_VECTORS) or 1, -(-asked // BLOCK_QUERIES) or 1
-    rows = rows.where(F.size("vector") == F.lit(length or 0))
+    rows = rows.where(F.size("vector") == F.lit(length))
     spread = F.xxhash64("vec_id")
     index = rows.select("vec_id", "vector", F.pmod(spread, F.lit(shards)).alias("shard"),
                         F.explode(_numbers(blocks)).alias("block"))

@@ -12,7 +12,8 @@ def test_nearest_vectors(spark):
     points = np.random.default_rng(2).normal(size=(600, 16))
     points[5] = points[6] = points[7]
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
-    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (904, [1.0])]
+    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (904, [1.0]),
+           (920, [1.0] * 17)]
     found = neighbours.nearest(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"),
                                F.col("vec_id") % 20 == 0).toPandas()
     hits = 0
