@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisflow.llm import (archive, lines, mixing, neardup, neighbours, packing, perplexity, repeats,
-                          toxicity)
+from seisflow.llm import (archive, lines, mixing, neardup, neighbours, packing, passages, perplexity,
+                          repeats, toxicity)
 from seisflow.session import fresh_folder
 
 
@@ -66,6 +66,12 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def earlier_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop passages of 20 words or more that an earlier place in the documents holds."""
+    return passages.drop_repeated_passages(_documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth id."""
     return neighbours.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
