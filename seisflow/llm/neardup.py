@@ -158,10 +158,11 @@ def similarity(one, other):
 
 
 def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose id is in ``ids``.
+    """The rows of ``texts`` whose id is in ``ids``, which must be distinct.
 
     A bitmap of hashed ids, of bounded size, goes to all tasks and drops most other rows
-    where they are read; the join settles the rest.
+    where they are read; the join settles the rest. It is an inner join, because the
+    optimizer moves a semi join below the bitmap, and then all texts are shuffled.
     """
     def bit(name):
         return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
@@ -172,7 +173,7 @@ def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     near = texts.join(F.broadcast(bits), F.bitmap_bucket_number(bit("id")) == F.col("part")).where(
         F.getbit(byte, (at % 8).cast("int")) == 1)
-    return near.select(texts.columns).join(ids, "id", "left_semi")
+    return near.select(texts.columns).join(ids, "id")
 
 
 def _linked(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:

@@ -218,3 +218,11 @@ def test_empty_tables(spark, tmp_path):
                 neardup.near_duplicates(none), mixing.mix_sources(none), mixing.mixed_documents(none),
                 perplexity.judge(none, none), archive.read_token_files(spark, str(tmp_path / "none"))):
         assert out.count() == 0
+
+
+def test_texts_without_partners_are_not_shuffled(spark, docs):
+    texts = docs.selectExpr("doc_id as id", "text")
+    found = neardup._only(texts, texts.where("id % 3 = 0").select("id").distinct())
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in line]
+    assert len(joins) == 2 and "getbit" in joins[1] and "getbit" not in joins[0]
+    assert sorted(r.id for r in found.collect()) == [i for i in range(16) if i % 3 == 0]
