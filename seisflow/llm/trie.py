@@ -161,9 +161,9 @@ def expand(trie: DataFrame, paths: DataFrame) -> DataFrame:
     alike = stored(paths.groupBy(F.element_at("keys", -1).alias("whole")).agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"), F.first("keys").alias("keys"),
         F.first("words").alias("words")), "paths")
-    visits = (alike.select(F.col("conv_id").alias("member"), "copies", F.explode("keys").alias("last"))
-              .join(nodes.select("last", "bottom"), "last"))
-    counts = visits.groupBy("last").agg(F.sum("copies").alias("n_convs"), F.min("member").alias("conv_id"))
+    # Every conversation passes the root, so rows are summed by key before they meet nodes.
+    steps = alike.select(F.col("conv_id").alias("member"), "copies", F.posexplode("keys").alias("bottom", "last"))
+    counts = steps.groupBy("last").agg(F.sum("copies").alias("n_convs"), F.min("member").alias("conv_id"))
     children = nodes.groupBy(F.col("above").alias("last")).agg(F.count("*").alias("n_children"))
     known = (nodes.join(counts, "last").join(children, "last", "left").na.fill(0, ["n_children"])
              .join(alike.select("conv_id", "words"), "conv_id")
@@ -172,12 +172,11 @@ def expand(trie: DataFrame, paths: DataFrame) -> DataFrame:
     known = stored(known.withColumn("saved", (F.col("n_convs") - 1) * total), "nodes")
     # A node's figures belong to its smallest member. Of another member's nodes, those below
     # count for it too, so running sums from each member's end on are all that is needed.
-    mine = F.col("member") == F.col("conv_id")
+    own = known.select(F.col("conv_id").alias("member"), "bottom", "saved", (F.col("n_children") == 0).cast("int").alias("leaf"))
     upward = Window.partitionBy("member").orderBy(F.desc("bottom"))
-    below = (visits.select("member", "last").join(known.select("last", "bottom", "conv_id", "saved", "n_children"), "last")
-             .select("last", F.sum(F.when(mine, F.col("saved")).otherwise(0)).over(upward).alias("saved"),
-                     F.sum(F.when(mine & (F.col("n_children") == 0), 1).otherwise(0)).over(upward).alias("leaves"))
-             .groupBy("last").agg(F.sum("saved").alias("saved_below"), F.sum("leaves").alias("n_leaves")))
+    below = (steps.join(own, ["member", "bottom"], "left")
+             .select("last", *[F.sum(F.coalesce(c, F.lit(0))).over(upward).alias(c) for c in ("saved", "leaf")])
+             .groupBy("last").agg(F.sum("saved").alias("saved_below"), F.sum("leaf").alias("n_leaves")))
     parents = known.select(F.col("last").alias("above"), F.col("conv_id").alias("parent"))
     whole = known.join(below, "last").join(parents, "above", "left")
     deeper = F.aggregate(F.slice("words", F.lit(1), F.col("at")), F.lit(0).cast("long"), lambda a, w: a + w)
