@@ -45,7 +45,9 @@ def parse_time(c: Column | str) -> Column:
     """ISO 8601 text to a timestamp; a zone or ``Z`` is honoured, none means UTC
     (the session zone), and unparseable text, or text without a full date, is NULL."""
     text = _col(c).cast("string")
-    return F.when(text.rlike(r"^\s*[+-]?[0-9]{4,6}-[0-9]{1,2}-[0-9]{1,2}"), text).try_cast("timestamp")
+    # Spark reads a time with a zone only if it has seconds.
+    full = F.regexp_replace(text, r"([T ][0-9]{1,2}:[0-9]{1,2})(?![0-9:])", "$1:00")
+    return F.when(text.rlike(r"^\s*[+-]?[0-9]{4,6}-[0-9]{1,2}-[0-9]{1,2}"), full).try_cast("timestamp")
 
 
 def year_of(c: Column | str) -> Column:
@@ -151,12 +153,23 @@ def json_text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
 
 
+#: The field of an element put behind a payload: only one that is a single JSON value
+#: leaves it second. It holds a hash of the payload, which no payload can hold itself.
+END = "payload end"
+
+
 def decode_json(value: Column | str, names: Sequence[str]) -> Column:
     """UTF-8 bytes to a struct of text fields taken by exact key name.
 
     Extra keys are ignored; a missing key, a key in another case or a payload
-    that is not a JSON object gives NULL fields.
+    that is not exactly one JSON object gives NULL fields.
     """
-    only = F.from_json(F.concat(F.lit("["), _col(value).cast("string"), F.lit("]")),
-                       ArrayType(json_text_schema(names)), {"mode": "PERMISSIVE"})
-    return F.when(F.size(only) == 1, F.get(only, F.lit(0)))
+    text = _col(value).cast("string")
+    mark = F.xxhash64(text).cast("string")
+    parsed = F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',{{"{END}":"'), mark, F.lit('"}]')), ArrayType(json_text_schema([*names, END])),
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # A lambda's argument is evaluated once, however often its body names it.
+    only = F.transform(F.array(parsed), lambda all: F.when(
+        (F.size(all) == 2) & (F.get(all, F.lit(1))[END] == mark), F.get(all, F.lit(0)).dropFields(f"`{END}`")))
+    return F.when(text.rlike(r"^\s*\{") & F.is_valid_utf8(text), F.get(only, F.lit(0)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seisflow.functions import columns as C
 from seisflow.functions import geo
+from seisflow.operators.relational import with_computed
 
 # Payload fields read from each message, in output order.
 PAYLOAD_FIELDS = [
@@ -35,8 +36,8 @@ def parse_messages(raw: DataFrame, keep: list[str] | None = None,
     ``partition`` and ``offset``). The record key is discarded. Works on batch
     and streaming DataFrames alike.
     """
-    data = C.decode_json(F.col("value"), PAYLOAD_FIELDS)
-    cols = [F.col("timestamp")]
+    raw = with_computed(raw, {"_payload": C.decode_json(F.col("value"), PAYLOAD_FIELDS)})
+    data, cols = F.col("_payload"), [F.col("timestamp")]
     for f in PAYLOAD_FIELDS:
         v = data[f]
         if f in INT_FIELDS:
