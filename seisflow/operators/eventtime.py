@@ -1,4 +1,4 @@
-"""Event-time rules for replayed or stored streams.
+"""Event-time rules for stored streams and for batches of live ones.
 
 A stream's watermark before a record is the largest event time of all earlier
 records minus a delay; a record whose window ends at or before it is late.
@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per chunk of the two-level running maximum.
-CHUNK_ROWS = 1 << 20
+# Rows per chunk of the two-level running maximum: few enough to keep all cores busy.
+CHUNK_ROWS = 1 << 14
 
 
 def running_max_before(df: DataFrame, value_col: str, part_col: str, pos_col: str,
@@ -44,27 +44,6 @@ def running_max_before(df: DataFrame, value_col: str, part_col: str, pos_col: st
             .drop("_chunk", "_prior", "_inner", "_cmax"))
 
 
-def running_sum(df: DataFrame, value_col: str, part_col: str, pos_col: str, out: str,
-                inclusive: bool = True, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Adds ``out``: the sum of ``value_col`` over rows up to (``inclusive``) or
-    strictly before each row in (``part_col``, ``pos_col``) order, with the same
-    single-shuffle two-level scan as :func:`running_max_before`."""
-    by_chunk = Window.partitionBy(part_col, "_chunk")
-    staged = (df.withColumn("_chunk", F.floor(F.col(pos_col) / chunk_rows))
-              .withColumn("_inner", F.coalesce(F.sum(value_col).over(
-                  by_chunk.orderBy(pos_col).rowsBetween(Window.unboundedPreceding,
-                                                        0 if inclusive else -1)), F.lit(0)))
-              .withColumn("_csum", F.sum(value_col).over(by_chunk)))
-    chunks = (staged.groupBy(part_col, "_chunk").agg(F.max("_csum").alias("_csum2"))
-              .withColumn("_prior", F.coalesce(F.sum("_csum2").over(
-                  Window.orderBy(part_col, "_chunk")
-                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .select(part_col, "_chunk", "_prior"))
-    return (staged.join(chunks, [part_col, "_chunk"], "left")
-            .withColumn(out, F.col("_prior") + F.col("_inner"))
-            .drop("_chunk", "_prior", "_inner", "_csum"))
-
-
 def minute_window(ts: Column, size: str = "1 minute") -> Column:
     """Tumbling window struct ``<start, end>`` aligned to whole UTC units."""
     return F.window(ts, size)
@@ -72,10 +51,13 @@ def minute_window(ts: Column, size: str = "1 minute") -> Column:
 
 def with_watermark_flags(df: DataFrame, time_col: str, part_col: str, pos_col: str,
                          delay_seconds: int = 10, window_size: str = "1 minute",
-                         chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Adds ``window`` (tumbling), ``watermark`` (per record) and ``late``."""
+                         chunk_rows: int = CHUNK_ROWS, reached: Column | None = None) -> DataFrame:
+    """Adds ``window`` (tumbling), ``watermark`` (per record) and ``late``.
+
+    ``reached`` is the latest event time before the first row, if rows came before it."""
     out = running_max_before(df, time_col, part_col, pos_col, "_maxbefore", chunk_rows)
-    wm = F.col("_maxbefore") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    latest = F.col("_maxbefore") if reached is None else F.greatest("_maxbefore", reached)
+    wm = latest - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     return (out.withColumn("window", minute_window(F.col(time_col), window_size))
             .withColumn("watermark", wm)
             .withColumn("late", F.coalesce(F.col("window.end") <= F.col("watermark"),

@@ -1,22 +1,21 @@
 """The live tsunami monitor: five minute-window reports over the tsunami topic.
 
-One streaming query per report, each with its own checkpoint (offsets, window
-state, watermark and, for the border report, the lifetime set of seen ids), so
-a restart resumes where it stopped. Each query writes every micro-batch to two
-sinks through ``foreachBatch``: a search index, where every document carries an
-id built from the report, window and group (a retried batch rewrites the same
-documents instead of adding new ones), and the console. The static inputs
-(outlines, borders, plate statistics, peak-year borders) are loaded once per run
-and broadcast into the stateless stream-static joins.
-
-Heartbeat records (key ``HEARTBEAT_KEY``, no payload) advance event time
-without being counted; a producer sends one when a feed goes quiet so that
-open windows close.
+One streaming query per report, each with its own checkpoint: offsets, the event time reached,
+the rows of open windows and, for the border report, the first row of every id. A restart
+resumes where it stopped, and where batches begin and end doesn't change a report
+(``streaming.batches``). Closed windows go to two sinks: a search index, where every
+document carries an id built from the report, window and group (a retried batch rewrites
+the same documents instead of adding new ones), and the console. The static inputs
+(outlines, borders, plate statistics, peak-year borders) are loaded once per run and
+broadcast into the stateless stream-static joins.
+
+Heartbeat records (key ``HEARTBEAT_KEY``, no payload) advance event time without being counted;
+a producer sends one when a feed goes quiet so that open windows close.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
 from seisflow.streaming import reports as RP
+from seisflow.streaming.batches import first_rows, windows_by_batch
 from seisflow.streaming.parse import parse_messages
 
 HEARTBEAT_KEY = "__heartbeat__"
@@ -55,44 +55,40 @@ class Statics:
                          (self.outlines, self.line_work, self.plate_stats, self.peak_borders)])
 
 
-def parsed_stream(raw: DataFrame) -> DataFrame:
-    """Parsed events plus ``_hb``; heartbeat rows get a reserved id of their own."""
-    hb = F.col("key") == F.lit(HEARTBEAT_KEY).cast("binary")
-    ev = parse_messages(raw.withColumn("_hb", F.coalesce(hb, F.lit(False))), keep=["_hb"])
-    return ev.withColumn("id", F.when(F.col("_hb"), F.concat(
-        F.lit(HEARTBEAT_KEY), F.col("timestamp").cast("string"))).otherwise(F.col("id")))
+def parsed_stream(raw: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Parsed events with their order of arrival and ``_hb``; all heartbeats share an id of their own."""
+    hb = F.coalesce(F.col("key") == F.lit(HEARTBEAT_KEY).cast("binary"), F.lit(False))
+    events = parse_messages(raw.withColumn("_hb", hb), keep=["_hb", *order])
+    return events.withColumn("id", F.when(F.col("_hb"), HEARTBEAT_KEY).otherwise(F.col("id")))
 
 
-def _watermarked(df: DataFrame, delay: str) -> DataFrame:
-    # Heartbeats are not filtered out here: the optimizer moves filters that do
-    # not use the event-time column below the watermark, and heartbeats would
-    # then never reach it. The reports skip them in their counts instead.
-    return df.withWatermark("timestamp", delay)
-
-
-def report_streams(events: DataFrame, statics: Statics,
-                   delay: str = RP.WATERMARK_DELAY) -> dict[str, DataFrame]:
-    """The five report DataFrames over a parsed event stream.
-
-    Filters that decide which rows feed a report come before its watermark, so
-    each report's watermark follows only its own rows; heartbeats pass every
-    filter, carry no values and are not counted.
-    """
+def report_rows(events: DataFrame, statics: Statics, order: Sequence[str]) -> dict[str, DataFrame]:
+    """The rows that feed each report, whose event times alone move that report's watermark."""
     hb = F.col("_hb")
+    used = ["timestamp", *order, "_hb"]
     contained = RP.contained_plates(events, statics.outlines)
-    quake_caused = contained.filter((F.col("cause") == F.lit("Earthquake")) | hb)
     near = RP.nearest_border_within(contained.filter(~hb), statics.line_work)
-    beats = contained.filter(hb).withColumn("neighbor_plate", F.lit(None).cast("string")) \
-        .withColumn("distance_km", F.lit(None).cast("double"))
-    kept = near.unionByName(beats).dropDuplicates(["id"])
+    near = near.select("id", *used, "plate_name", "neighbor_plate", "distance_km").unionByName(
+        events.filter(hb).select("id", *used), allowMissingColumns=True)
+    by_plate = contained.select(*used, "plate_name", "ts_intensity", "cause", "eq_magnitude", "eq_depth")
+    return {
+        "tsunami_plate_intensity": by_plate.select(*used, "plate_name", "ts_intensity"),
+        "tsunami_region_damage": events.select(
+            *used, "region", "damage_total_description", "houses_total_description"),
+        "tsunami_country_causes": events.select(*used, "country", "cause"),
+        "tsunami_plate_history": by_plate.filter((F.col("cause") == F.lit("Earthquake")) | hb).drop("cause"),
+        "tsunami_border_hotspots": first_rows(near, "id", order, ["plate_name"], newest=hb),
+    }
+
+
+def report_functions(statics: Statics) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """What each report makes of the rows of closed windows."""
     return {
-        "tsunami_plate_intensity": RP.plate_intensity(_watermarked(contained, delay)),
-        "tsunami_region_damage": RP.region_damage(_watermarked(events, delay)),
-        "tsunami_country_causes": RP.country_causes(_watermarked(events, delay)),
-        "tsunami_plate_history": RP.plate_history(_watermarked(quake_caused, delay),
-                                                  statics.plate_stats),
-        "tsunami_border_hotspots": RP.border_hotspots(_watermarked(kept, delay),
-                                                      statics.peak_borders),
+        "tsunami_plate_intensity": RP.plate_intensity,
+        "tsunami_region_damage": RP.region_damage,
+        "tsunami_country_causes": RP.country_causes,
+        "tsunami_plate_history": lambda rows: RP.plate_history(rows, statics.plate_stats),
+        "tsunami_border_hotspots": lambda rows: RP.border_hotspots(rows, statics.peak_borders),
     }
 
 
@@ -133,18 +129,18 @@ def index_and_console_sink(report: str, index_path: str, index_format: str = "js
 def start_monitor(spark: SparkSession, raw_stream: DataFrame, statics: Statics,
                   checkpoint_root: str, index_root: str, index_format: str = "json",
                   index_options: dict[str, str] | None = None, console: bool = True,
-                  reports: list[str] | None = None,
-                  state_partitions: int | None = None) -> dict[str, StreamingQuery]:
-    """Start one append-mode query per report; returns them by report name.
-
-    ``state_partitions`` sets how many partitions hold each report's window
-    state. A streaming query fixes that number at its first start (adaptive
-    execution does not resize stream shuffles) and keeps it in its checkpoint,
-    so it is chosen here, for new checkpoints only, and the session setting is
-    restored afterwards.
+                  reports: list[str] | None = None, state_partitions: int | None = None,
+                  order: Sequence[str] = ("partition", "offset")) -> dict[str, StreamingQuery]:
+    """Start one query per report; returns them by report name.
+
+    ``order`` names the two columns that put records in order of arrival: those of the broker,
+    if the topic has one partition. ``state_partitions`` sets how many partitions hold
+    the ids that the border report has seen. A streaming query fixes that number at its first
+    start and keeps it in its checkpoint, so it is chosen here, for new checkpoints
+    only, and the session setting is restored afterwards.
     """
-    events = parsed_stream(raw_stream)
-    streams = report_streams(events, statics)
+    streams = report_rows(parsed_stream(raw_stream, order), statics, order)
+    functions = report_functions(statics)
     started: dict[str, StreamingQuery] = {}
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
@@ -152,12 +148,15 @@ def start_monitor(spark: SparkSession, raw_stream: DataFrame, statics: Statics,
         spark.conf.set(key, str(state_partitions))
     try:
         for name in reports or REPORTS:
+            checkpoint = f"{checkpoint_root.rstrip('/')}/{name}"
+            sink = index_and_console_sink(name, f"{index_root.rstrip('/')}/{name}", index_format,
+                                          index_options, console)
             started[name] = (
-                streams[name].writeStream.outputMode("append").queryName(name)
-                .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
-                .foreachBatch(index_and_console_sink(
-                    name, f"{index_root.rstrip('/')}/{name}", index_format, index_options,
-                    console))
+                streams[name].writeStream.outputMode("update").queryName(name)
+                .option("checkpointLocation", checkpoint)
+                .foreachBatch(windows_by_batch(
+                    functions[name], sink, f"{checkpoint}-windows", order=order, heartbeat="_hb",
+                    new_only=name == "tsunami_border_hotspots"))
                 .start())
     except Exception:
         stop_all(started)
@@ -167,6 +166,28 @@ def start_monitor(spark: SparkSession, raw_stream: DataFrame, statics: Statics,
     return started
 
 
+def start_first_messages(raw_stream: DataFrame, checkpoint: str, folder: str,
+                         order: Sequence[str] = ("partition", "offset")) -> StreamingQuery:
+    """Keep the first message of each tsunami id for the life of the stream.
+
+    Whatever order messages are read in, and across restarts, ``first_messages`` over
+    ``folder`` gives the first of each id by ``order``.
+    """
+    kept = list(dict.fromkeys([*order, "partition", "offset"]))
+    rows = first_rows(parse_messages(raw_stream, keep=kept).select("id", *kept, "timestamp"), "id", order)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    return (rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(write).start())
+
+
+def first_messages(spark: SparkSession, folder: str, order: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """What ``start_first_messages`` has found so far."""
+    return first_rows(spark.read.parquet(folder).drop("batch"), "id", order)
+
+
 def stop_all(queries: dict[str, StreamingQuery]) -> None:
     for q in queries.values():
         if q.isActive:

@@ -1,9 +1,7 @@
 """Minute-window tsunami reports.
 
-Every report here is a plain DataFrame function: given a streaming DataFrame
-with a watermark it is a live windowed aggregation (append mode emits each
-window once, when the watermark passes its end); given a batch DataFrame whose
-late rows were already removed it is the same report over a stored topic.
+Every report here is a plain DataFrame function over rows without late ones: those of a
+stored topic, or those of the windows that a live stream has just closed.
 """
 
 from __future__ import annotations
@@ -18,33 +16,14 @@ from seisflow.operators import borders as B
 from seisflow.operators import polygons
 
 WINDOW = "1 minute"
-WATERMARK_DELAY = "10 seconds"
 BORDER_LIMIT_KM = 100.0
 
 
-HEARTBEAT_COL = "_hb"
-
-
-def row_count(df: DataFrame) -> Column:
-    """Rows of a group, not counting heartbeat records when the input has them."""
-    if HEARTBEAT_COL in df.columns:
-        return F.count_if(~F.col(HEARTBEAT_COL))
-    return F.count(F.lit(1))
-
-
 def windowed(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column],
-             size: str = WINDOW, time_col: str = "timestamp",
-             count_col: str | None = None) -> DataFrame:
-    """Tumbling-window aggregation with the window flattened to start and end.
-
-    Heartbeat records (an input with a ``_hb`` flag) move event time forward
-    but carry no values: ``count_col`` counts only real rows, and groups that
-    hold nothing but heartbeats are dropped after the aggregation.
-    """
+             size: str = WINDOW, time_col: str = "timestamp") -> DataFrame:
+    """Tumbling-window aggregation with the window flattened to start and end."""
     out = (df.groupBy(F.window(time_col, size).alias("window"), *keys)
            .agg(*[c.alias(n) for n, c in aggs.items()]))
-    if HEARTBEAT_COL in df.columns and count_col:
-        out = out.filter(F.col(count_col) > 0)
     return out.select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), *keys, *aggs)
 
@@ -62,9 +41,9 @@ def contained_plates(events: DataFrame, outlines: DataFrame) -> DataFrame:
 def plate_intensity(contained: DataFrame) -> DataFrame:
     """Per window and plate: message count, largest and mean intensity."""
     return windowed(contained, ["plate_name"], {
-        "tsunami_count": row_count(contained),
+        "tsunami_count": F.count("*"),
         "max_intensity": F.max("ts_intensity"),
-        "avg_intensity": F.avg("ts_intensity")}, count_col="tsunami_count")
+        "avg_intensity": F.avg("ts_intensity")})
 
 
 def region_damage(events: DataFrame) -> DataFrame:
@@ -74,11 +53,11 @@ def region_damage(events: DataFrame) -> DataFrame:
                   .withColumn("_h", C.ordinal_encode("houses_total_description",
                                                      C.HOUSES_LABELS))
     agg = windowed(coded, ["region"], {
-        "tsunami_count": row_count(coded),
+        "tsunami_count": F.count("*"),
         "damage_reports": F.count("_d"),
         "_dm": C.rounded_mean_code("_d"),
         "house_reports": F.count("_h"),
-        "_hm": C.rounded_mean_code("_h")}, count_col="tsunami_count")
+        "_hm": C.rounded_mean_code("_h")})
     return agg.select("window_start", "window_end", "region", "tsunami_count",
                       "damage_reports",
                       C.ordinal_decode("_dm", C.DAMAGE_LABELS).alias("avg_damage_severity"),
@@ -88,14 +67,12 @@ def region_damage(events: DataFrame) -> DataFrame:
 
 def country_causes(events: DataFrame) -> DataFrame:
     """Per window: messages by country and cause (exact text)."""
-    return windowed(events, ["country", "cause"], {"source_count": row_count(events)},
-                    count_col="source_count")
+    return windowed(events, ["country", "cause"], {"source_count": F.count("*")})
 
 
 def minute_counts(events: DataFrame) -> DataFrame:
     """Messages per window."""
-    return windowed(events, [], {"message_count": row_count(events)},
-                    count_col="message_count")
+    return windowed(events, [], {"message_count": F.count("*")})
 
 
 def plate_history(contained_quake_caused: DataFrame, plate_stats: DataFrame) -> DataFrame:
@@ -105,9 +82,9 @@ def plate_history(contained_quake_caused: DataFrame, plate_stats: DataFrame) ->
     stream carries only the aggregated rows through the lookup.
     """
     agg = windowed(contained_quake_caused, ["plate_name"], {
-        "count_1m": row_count(contained_quake_caused),
+        "count_1m": F.count("*"),
         "avg_mag_1m": F.avg("eq_magnitude"),
-        "avg_depth_1m": F.avg("eq_depth")}, count_col="count_1m")
+        "avg_depth_1m": F.avg("eq_depth")})
     hist = plate_stats.select(
         F.col("plate_name").alias("_hp"),
         F.col("total_occurrences").alias("hist_total"),
@@ -137,8 +114,8 @@ def border_hotspots(kept: DataFrame, peak_borders: DataFrame) -> DataFrame:
     """Per window and border: rows near it and their mean distance, beside the
     border's count in the historical peak year (NULL if it has none)."""
     agg = windowed(kept, ["plate_name", "neighbor_plate"], {
-        "near_boundary_count_1m": row_count(kept),
-        "avg_km_to_border_1m": F.avg("distance_km")}, count_col="near_boundary_count_1m")
+        "near_boundary_count_1m": F.count("*"),
+        "avg_km_to_border_1m": F.avg("distance_km")})
     peak = peak_borders.select(F.col("plate").alias("_pp"), F.col("neighbor_plate").alias("_pn"),
                                F.col("total_occurrences").alias("total_earthquakes_peak_year"))
     j = agg.join(F.broadcast(peak), (agg["plate_name"] == peak["_pp"]) &
