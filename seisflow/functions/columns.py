@@ -173,3 +173,8 @@ def decode_json(value: Column | str, names: Sequence[str]) -> Column:
     only = F.transform(F.array(parsed), lambda all: F.when(
         (F.size(all) == 2) & (F.get(all, F.lit(1))[END] == mark), F.get(all, F.lit(0)).dropFields(f"`{END}`")))
     return F.when(text.rlike(r"^\s*\{") & F.is_valid_utf8(text), F.get(only, F.lit(0)))
+
+
+def is_json_object(value: Column | str) -> Column:
+    """Whether bytes are UTF-8 text with exactly one JSON object, and white space at most."""
+    return decode_json(value, ["any"]).isNotNull()

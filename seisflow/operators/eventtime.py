@@ -57,12 +57,16 @@ def with_watermark_flags(df: DataFrame, time_col: str, part_col: str, pos_col: s
     ``reached`` is the latest event time before the first row, if rows came before it."""
     out = running_max_before(df, time_col, part_col, pos_col, "_maxbefore", chunk_rows)
     latest = F.col("_maxbefore") if reached is None else F.greatest("_maxbefore", reached)
-    wm = latest - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    return (out.withColumn("window", minute_window(F.col(time_col), window_size))
-            .withColumn("watermark", wm)
-            .withColumn("late", F.coalesce(F.col("window.end") <= F.col("watermark"),
-                                           F.lit(False)))
-            .drop("_maxbefore"))
+    return with_flags(out, time_col, latest, delay_seconds, window_size).drop("_maxbefore")
+
+
+def with_flags(df: DataFrame, time_col: str, reached: Column, delay_seconds: int = 10,
+               window_size: str = "1 minute") -> DataFrame:
+    """Adds ``window``, ``watermark`` and ``late`` for rows that arrive when event time has
+    ``reached`` that point."""
+    return (df.withColumn("window", minute_window(F.col(time_col), window_size))
+            .withColumn("watermark", reached - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"))
+            .withColumn("late", F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))))
 
 
 def drop_late(df: DataFrame, time_col: str, part_col: str, pos_col: str,

@@ -16,11 +16,14 @@ from seisflow.operators import polygons
 from seisflow.plans import aftershocks as AF
 from seisflow.plans import borders as PB
 from seisflow.plans import catalog as CT
+from seisflow.plans import current_table as CR
+from seisflow.plans import declustering as DC
 from seisflow.plans import jobs as JB
 from seisflow.plans import prepare as PR
 from seisflow.plans import reports as RP
 from seisflow.session import fresh_folder, use_utc
 from seisflow.sources import messages as MS
+from seisflow.streaming import archive as AR
 from seisflow.streaming import stored as ST
 
 
@@ -81,6 +84,19 @@ def catalog_latest_versions(spark: SparkSession, root: str) -> DataFrame:
     return CT.latest_versions(raw_table(spark, root, "quake_catalog"))
 
 
+def catalog_delivery_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all deliveries into a stored current table, and report what each one changed."""
+    folder = fresh_folder(spark, "catalog")
+    CR.create(spark, folder)
+    CR.merge(raw_table(spark, root, "quake_catalog"), folder)
+    return CR.merge_in_order(raw_table(spark, root, "catalog_deliveries"), folder)
+
+
+def catalog_decluster(spark: SparkSession, root: str) -> DataFrame:
+    """Every earthquake of the current catalogue with the mainshock it belongs to."""
+    return DC.decluster(catalog_latest_versions(spark, root))
+
+
 # Batch reports -------------------------------------------------------------
 
 def plate_statistics(spark: SparkSession, root: str) -> DataFrame:
@@ -204,6 +220,22 @@ def tsunami_country_causes(spark: SparkSession, root: str) -> DataFrame:
     return ST.country_causes(topic(spark, root))
 
 
+def tsunami_monitor_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far event time had moved past each window's end when its report was emitted."""
+    plates = outlines(spark, root)
+    return ST.monitor_lag(topic(spark, root), plates, B.border_line_work(B.shared_border_parts(plates)))
+
+
+def topic_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Store the topic's records in an archive and a quarantine, and report on the offsets."""
+    use_utc(spark)
+    folder = fresh_folder(spark, "topic")
+    # A stream reads a single file only by a pattern.
+    records = MS.read_topic_stream(spark, fmt="parquet", path=f"{root.rstrip('/')}/tsunami_messages[.]parquet")
+    AR.start_archive(records, f"{folder}/records", f"{folder}/checkpoint").awaitTermination()
+    return AR.offset_report(spark, f"{folder}/records")
+
+
 def tsunami_minute_counts(spark: SparkSession, root: str) -> DataFrame:
     return ST.minute_counts(topic(spark, root))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -29,3 +29,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Write ``frame`` below the checkpoint root and read it back.
+
+    Cuts the lineage: later steps read finished files, so a lost executor costs a
+    reread and not the work that led here.
+    """
+    spark = frame.sparkSession
+    folder = fresh_folder(spark, label)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

@@ -2,8 +2,8 @@
 
 One streaming query per report, each with its own checkpoint: offsets, the event time reached,
 the rows of open windows and, for the border report, the first row of every id. A restart
-resumes where it stopped, and where batches begin and end doesn't change a report
-(``streaming.batches``). Closed windows go to two sinks: a search index, where every
+resumes where it stopped, and for ordered topics it doesn't matter where batches begin and
+end (``streaming.batches``). Closed windows go to two sinks: a search index, where every
 document carries an id built from the report, window and group (a retried batch rewrites
 the same documents instead of adding new ones), and the console. The static inputs
 (outlines, borders, plate statistics, peak-year borders) are loaded once per run and
@@ -130,12 +130,14 @@ def start_monitor(spark: SparkSession, raw_stream: DataFrame, statics: Statics,
                   checkpoint_root: str, index_root: str, index_format: str = "json",
                   index_options: dict[str, str] | None = None, console: bool = True,
                   reports: list[str] | None = None, state_partitions: int | None = None,
-                  order: Sequence[str] = ("partition", "offset")) -> dict[str, StreamingQuery]:
+                  order: Sequence[str] = ("partition", "offset"),
+                  in_order: bool = False) -> dict[str, StreamingQuery]:
     """Start one query per report; returns them by report name.
 
-    ``order`` names the two columns that put records in order of arrival: those of the broker,
-    if the topic has one partition. ``state_partitions`` sets how many partitions hold
-    the ids that the border report has seen. A streaming query fixes that number at its first
+    ``order`` names the columns that say where a record stands in the topic, and ``in_order``
+    whether records arrive in that order over all partitions, as they do from one partition
+    or a stored topic: then reports don't depend on how the topic is cut into batches.
+    ``state_partitions`` sets how many partitions hold the ids that the border report has seen. A streaming query fixes that number at its first
     start and keeps it in its checkpoint, so it is chosen here, for new checkpoints
     only, and the session setting is restored afterwards.
     """
@@ -155,7 +157,7 @@ def start_monitor(spark: SparkSession, raw_stream: DataFrame, statics: Statics,
                 streams[name].writeStream.outputMode("update").queryName(name)
                 .option("checkpointLocation", checkpoint)
                 .foreachBatch(windows_by_batch(
-                    functions[name], sink, f"{checkpoint}-windows", order=order, heartbeat="_hb",
+                    functions[name], sink, f"{checkpoint}-windows", order=order, in_order=in_order, heartbeat="_hb",
                     new_only=name == "tsunami_border_hotspots"))
                 .start())
     except Exception:

@@ -9,7 +9,9 @@ reports. Arrival order is the stored order (``_file``, ``_pos``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seisflow.operators import eventtime as ET
@@ -86,6 +88,43 @@ def border_hotspots(topic: DataFrame, outlines: DataFrame, line_work: DataFrame,
     return RP.border_hotspots(on_time(kept), peak_borders)
 
 
+def emission_lag(rows: DataFrame, delay_seconds: int = 10) -> DataFrame:
+    """When each window with on-time rows was emitted: (window_start, window_end, emitted_at,
+    delay_seconds).
+
+    A window goes out at the first row, in order of arrival, at or after its end plus the
+    delay; NULL if no row comes so late. That row is later than all before it, and such
+    rows rise in time, so the earliest of them for each minute is all that is searched: one
+    row for a minute of the stream, whatever the number of messages.
+    """
+    flagged = ET.with_watermark_flags(rows.select("timestamp", *ORDER), "timestamp", *ORDER,
+                                      delay_seconds=delay_seconds)
+    delay = F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    windows = flagged.filter(~F.col("late")).groupBy(F.col("window.end").alias("minute")).agg(F.lit(True).alias("emitted"))
+    # A row closes windows that end up to the start of the minute it lies in, less the delay.
+    rising = flagged.filter(F.col("watermark").isNull() | (F.col("timestamp") - delay > F.col("watermark")))
+    closing = rising.groupBy(F.date_trunc("minute", F.col("timestamp") - delay).alias("minute")).agg(
+        F.min("timestamp").alias("closed_at"))
+    onward = Window.orderBy("minute").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (windows.join(closing, "minute", "full")
+            .withColumn("emitted_at", F.min("closed_at").over(onward)).filter("emitted")
+            .select((F.col("minute") - F.expr("INTERVAL 1 MINUTE")).alias("window_start"),
+                    F.col("minute").alias("window_end"), "emitted_at",
+                    ((F.unix_micros("emitted_at") - F.unix_micros("minute")) / 1_000_000).alias("delay_seconds")))
+
+
+def monitor_lag(topic: DataFrame, outlines: DataFrame, line_work: DataFrame) -> DataFrame:
+    """``emission_lag`` for the five reports of the live monitor."""
+    every = ["tsunami_plate_intensity", "tsunami_region_damage", "tsunami_country_causes"]
+    quakes = parsed(topic).filter(F.col("cause") == F.lit("Earthquake"))
+    near = border_hotspot_rows(topic, outlines, line_work)
+    lags = [emission_lag(topic).withColumn("report", F.explode(F.array(*map(F.lit, every)))),
+            emission_lag(quakes).withColumn("report", F.lit("tsunami_plate_history")),
+            emission_lag(near).withColumn("report", F.lit("tsunami_border_hotspots"))]
+    return reduce(DataFrame.unionByName, lags).select(
+        "report", "window_start", "window_end", "emitted_at", "delay_seconds")
+
+
 def dedup_first(topic: DataFrame) -> DataFrame:
     """First record of each id (NULL ids together) in arrival order, never late-dropped."""
     rows = parsed(topic).select("id", "partition", "offset", "timestamp", *ORDER)

@@ -44,6 +44,18 @@ def test_any_cut_gives_the_same_windows(spark, topic, tmp_path, n):
     assert sorted(emitted) == sorted(sent) and sent
 
 
+def test_partitions_that_arrive_together(spark, tmp_path):
+    """Without a common order only earlier batches make a row late, and each first row counts once."""
+    records = [(0, "a"), (200, "b"), (30, "c"), (20, "a"), (210, "d"), (900, "z")]
+    rows = topic_of(spark, records).select("timestamp", (F.col("_pos") % 2).cast("int").alias("partition"), "offset")
+    emitted = []
+    step = batches.windows_by_batch(RP.minute_counts, lambda f, i: emitted.extend(map(tuple, f.collect())),
+                                    str(tmp_path / "state"), order=("partition", "offset"), in_order=False, new_only=True)
+    step(rows.where("offset < 3"), 0)
+    step(rows, 1)  # the rows of the first batch come again
+    assert [(r[0].minute, r[2]) for r in sorted(emitted)] == [(0, 2), (3, 2)]
+
+
 def test_first_messages_in_any_order_and_after_a_restart(spark, topic, tmp_path):
     files = [topic.where(F.col("_pos") % 5 == i) for i in (3, 0, 4, 1, 2)]
     stream = (spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/topic/*"))

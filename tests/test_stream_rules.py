@@ -62,3 +62,28 @@ def test_running_max_matches_python_across_chunks(spark):
         expect[i] = best
         best = v if best is None else max(best, v)
     assert got == expect
+
+
+def test_windows_are_emitted_by_the_first_row_past_their_end(spark):
+    # Windows end at 01:00, 02:00 and 06:00; 05:40 passes two of them by ten seconds, 01:30 comes late.
+    df = topic_of(spark, [(5, "a"), (65, "b"), (340, "c"), (90, "d"), (100, "e")])
+    got = [(r.window_end.minute, r.emitted_at, r.delay_seconds) for r in ST.emission_lag(df).orderBy("window_end").collect()]
+    at = T0 + dt.timedelta(seconds=340)
+    assert got == [(1, at, 280.0), (2, at, 220.0), (6, None, None)]
+
+
+def test_windows_search_rows_that_rise_in_time(spark):
+    import random
+    draw, now, secs = random.Random(3), 0.0, []
+    for _ in range(500):
+        now += draw.random() * 20
+        secs.append(now - draw.choice([0, 0, 0, 15, 90, 400]))
+    rows = [T0 + dt.timedelta(seconds=s) for s in secs]
+    want, latest = {}, None
+    for t in rows:
+        end = t.replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
+        if latest is None or end > latest - dt.timedelta(seconds=10):
+            want[end] = next((r for r in rows if r >= end + dt.timedelta(seconds=10)), None)
+        latest = max(t, latest or t)
+    got = ST.emission_lag(topic_of(spark, [(s, "x") for s in secs])).collect()
+    assert {r.window_end: r.emitted_at for r in got} == want and len(got) == len(want)
