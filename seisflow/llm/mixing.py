@@ -72,8 +72,10 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
                  .select(*keep, (F.col("left") - F.coalesce("at.below", F.lit(0))).alias("left"),
                          F.coalesce("at.bucket", F.lit(0)).alias("edge"),
                          F.coalesce("at.words", F.lit(0)).alias("words")))
-    found = state.select(F.col("source").alias("of"), "passes", (
-        F.col("edge") + (F.col("left") * 2 > F.col("words")).cast("int")).alias("edge"))
+    # Whole passes may meet the target; then blank documents get no further copy either.
+    found = state.select(F.col("source").alias("of"), "passes", F.when(
+        F.col("target") > F.col("passes") * F.col("source_size"),
+        F.col("edge") + (F.col("left") * 2 > F.col("words")).cast("int")).otherwise(0).alias("edge"))
     # A source without words has no bucket on the boundary; none of its documents is taken.
     return targets.join(F.broadcast(found), F.col("of").eqNullSafe(F.col("source")), "left").select(
         *keep[:3], *[F.coalesce(c, F.lit(0)).alias(c) for c in ("passes", "edge")])
