@@ -1,10 +1,11 @@
 """Document fingerprints: a Merkle tree over sections, paragraphs and clauses.
 
 Clauses are cut where the bytes themselves say so, hence an edit changes only the clauses it
-touches. A paragraph is a line; a section is a few paragraphs, also cut by content. Roots
-test equality; where they differ, only branches with differing digests need a look.
+touches. A paragraph is a line; a section is a few paragraphs, also cut by content. A section's
+digest is made of its paragraphs', the root of all sections', each with 128 bits. Roots test
+equality; where they differ, only branches with differing digests need a look.
 
-A fingerprint is text: the root, then ``/`` and each section as its digest, ``:`` and its
+A fingerprint is text: the root, then ``/`` and each section as the start of its digest, ``:`` and its
 paragraphs' clause digests (four characters each), separated by ``,``. Short texts add
 ``~`` and the digests of their words, very short ones those of their characters too.
 """
@@ -36,8 +37,8 @@ def _codes(hashes: np.ndarray) -> str:
                      .reshape(-1, 4)[:, 1:].tobytes()).decode()
 
 
-def _digest(data: bytes, size: int) -> str:
-    return hashlib.blake2b(data, digest_size=size).hexdigest()
+def _digest(data) -> bytes:
+    return hashlib.blake2b(data, digest_size=16).digest()
 
 
 def fingerprint(text: str | None, rolling: Rolling) -> str:
@@ -61,16 +62,16 @@ def fingerprint(text: str | None, rolling: Rolling) -> str:
         for stop in [*stops.tolist(), len(ends)]:
             if stop > begin:
                 paragraphs.append(text_codes[4 * begin:4 * stop])
-                held.append(hashes[begin:stop].tobytes())
+                held.append(_digest(data[ends[begin - 1] if begin else 0:ends[stop - 1]]))
                 if hashes[stop - 1] % np.uint64(4) == 0:
-                    sections.append(_digest(b"|".join(held), 6))
-                    codes.append(f"/{sections[-1]}:{','.join(paragraphs)}")
+                    sections.append(_digest(b"".join(held)))
+                    codes.append(f"/{sections[-1][:6].hex()}:{','.join(paragraphs)}")
                     paragraphs, held = [], []
             begin = stop
     if held:
-        sections.append(_digest(b"|".join(held), 6))
-        codes.append(f"/{sections[-1]}:{','.join(paragraphs)}")
-    out = _digest(b"".join(x.encode() for x in sections) + len(whole).to_bytes(8, "little"), 16)
+        sections.append(_digest(b"".join(held)))
+        codes.append(f"/{sections[-1][:6].hex()}:{','.join(paragraphs)}")
+    out = _digest(b"".join(sections) + len(whole).to_bytes(8, "little")).hex()
     out += "".join(codes)
     for most, parts in ((SHORT, str.split), (TINY, list)):
         if len(whole) < most:
