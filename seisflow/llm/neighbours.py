@@ -81,11 +81,12 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
             visited[row, place[row, col]] = True
             found |= visited[:, bucket_of.ravel()]
         found[found.sum(axis=1) <= top] = True
-        scores = np.where(found, queries[at:at + CHUNK] @ points.T, -np.inf)
-        most = min(top + 1, len(points))
-        best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-        for k, near in enumerate(best):
-            near = near[np.isfinite(scores[k, near])]
+        for k, own in enumerate(found):
+            near = np.flatnonzero(own)
+            exact = points[near] @ queries[at + k]
+            if len(near) > top + 1:  # one more than asked for, since one may be the query itself, and all ties
+                cut = np.partition(exact, len(exact) - top - 1)[-top - 1]
+                near = near[exact >= cut - 1e-9 * (1 + abs(cut))]
             exact = np.einsum("ij,j->i", points[near], queries[at + k])
             rows = [(i, s) for p, s in zip(near, exact)
                     for i in ids[by_point[begins[p]:min(begins[p] + top + 1, begins[p + 1])]].tolist()

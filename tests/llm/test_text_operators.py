@@ -193,6 +193,12 @@ def test_mix_keeps_the_rows_of_a_source_without_words(spark, blank):
     assert mixing.mixed_documents(docs).count() == 20
 
 
+def test_blank_documents_of_a_source_at_its_limit(spark):
+    rows = [(i, None if i % 2 else "w w", "en", "b", "") for i in range(60)] + [(99, "w " * 9000, "en", "a", "")]
+    copies = {r.doc_id: r.copies for r in mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(copies[i] == 3 for i in range(60))
+
+
 def test_toxic_words_are_learned_and_generalise(spark):
     """The insults are made up for the test."""
     draw = random.Random(1)

@@ -42,3 +42,26 @@ def test_fingerprints_locate_edits(spark):
     frame = spark.createDataFrame([(1, text, edited), (2, None, "")], "id long, a string, b string")
     out = fingerprint_texts(frame, "a", ("b",)).orderBy("id").collect()
     assert out[0].a_fingerprint == one and out[1].b_likeness == 1.0
+
+
+def test_ties_go_to_the_smaller_id(spark):
+    points = np.random.default_rng(5).integers(-2, 3, size=(900, 5))
+    points[:, 0] = 1
+    rows = [(i, p.tolist(), "x") for i, p in enumerate(points.astype(float))]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string")
+    found = neighbours.nearest(docs, F.col("vec_id") % 20 == 0).toPandas().sort_values(["query_id", "rank"])
+    same = 0
+    for query, own in found.groupby("query_id"):
+        scores = (points @ points[query]).astype(float)
+        assert np.array_equal(own.score, scores[own.vec_id])
+        scores[query] = -np.inf
+        want = np.lexsort((np.arange(900), -scores))[:20]
+        same += np.array_equal(own.vec_id, want)
+    assert same >= 0.9 * 45
+
+
+def test_regular_texts_have_fingerprints_of_their_own():
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(4096))
+    other = one.translate(str.maketrans("ab", "ba"))
+    assert fingerprint(one, Rolling()) != fingerprint(other, Rolling())
+    assert fingerprint(one, Rolling())[:32] != fingerprint(other, Rolling())[:32]
