@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisflow.llm import lines, mixing, neardup, packing, toxicity
-from seisflow.llm.common import stored
+from seisflow.llm.common import stored, whole_row
 from seisflow.llm.queries import TOXIC_FROM
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that score below the toxicity threshold."""
+    """Documents that score below the toxicity threshold; null texts count as empty."""
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model, into="toxicity").where(
-        F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    rows = docs.select(whole_row(docs).alias("document"), "text")
+    return toxicity.score_toxicity(rows, model).where(F.col("score") < TOXIC_FROM).select("document.*")
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,9 +32,14 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near copies."""
+    """One document, that of the smallest id, of each group of near copies.
+
+    Rows that repeat an id are one document, and so are rows without an id that have equal texts.
+    """
     copies = neardup.near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(whole_row(docs).alias("document"), "doc_id",
+                       F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_hash"))
+    return rows.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text_hash"]).select("document.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
