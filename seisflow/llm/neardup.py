@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seisflow.llm.common import named, stored
+from seisflow.llm.common import named, only, stored
 from seisflow.llm.components import components
 from seisflow.llm.rolling import Rolling, mixed
 from seisflow.llm.tokens import grouped
@@ -31,8 +31,6 @@ from seisflow.llm.tokens import grouped
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 BATCH_CHARS = 1_000_000
-#: Bits of the filter that spares most texts a shuffle: 16 MB, whatever the number of texts.
-FILTER_BITS = 1 << 27
 STEP, SIDE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 
@@ -157,25 +155,6 @@ def similarity(one, other):
     return one.combine(other, alike).astype(float)
 
 
-def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose id is in ``ids``, which must be distinct.
-
-    A bitmap of hashed ids, of bounded size, goes to all tasks and drops most other rows
-    where they are read; the join settles the rest. It is an inner join, because the
-    optimizer moves a semi join below the bitmap, and then all texts are shuffled.
-    """
-    def bit(name):
-        return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
-
-    bits = ids.select(bit("id").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    at = F.bitmap_bit_position(bit("id"))
-    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    near = texts.join(F.broadcast(bits), F.bitmap_bucket_number(bit("id")) == F.col("part")).where(
-        F.getbit(byte, (at % 8).cast("int")) == 1)
-    return near.select(texts.columns).join(ids, "id")
-
-
 def _linked(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     """Those (a, b) of ``pairs`` whose multisets are alike enough."""
     one = bags.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("bag").alias("bag_a"))
@@ -256,7 +235,7 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     crowded = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     entries = stored(entries.join(crowded, "bucket"), "shared-buckets")
     involved = entries.select("id").distinct()
-    bags = stored(_multisets(_only(texts, involved), words).dropDuplicates(["id"]), "multisets")
+    bags = stored(_multisets(only(texts, involved), words).dropDuplicates(["id"]), "multisets")
 
     entries = stored(entries.join(_typical(entries), "bucket").where("id <> center"), "centers")
     pairs = entries.select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct()

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seisflow.llm.common import named, stored
+from seisflow.llm.common import named, only, stored
 
 SYMBOLS, ORDER = 64, 4
 #: The quantile of a language's trusted perplexities, and how far above it a text may lie.
@@ -118,8 +118,8 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, *, doc_id: str = "doc_id", te
     """
     docs = docs.select(named(doc_id).alias("doc_id"), named(lang).alias("lang"), named(text).alias("text"))
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    table = docs.sparkSession.sparkContext.broadcast(
-        train(docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi")))
+    table = docs.sparkSession.sparkContext.broadcast(train(only(
+        docs.select(F.col("doc_id").alias("id"), "text"), trusted_ids.select(F.col("doc_id").alias("id")))))
 
     def scored(batches):
         for batch in batches:

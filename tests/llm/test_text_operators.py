@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from seisflow.llm import archive, lines, mixing, neardup, packing, perplexity, repeats, tokens, toxicity
+from seisflow.llm import archive, common, lines, mixing, neardup, packing, perplexity, repeats, tokens, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, text_hash string"
 
@@ -155,7 +155,7 @@ def test_classes_of_an_edited_text_match_all_pairs(spark):
 def test_only_keeps_the_rows_of_the_given_ids(spark):
     texts = spark.range(-3000, 3000).selectExpr("id", "cast(id as string) text")
     ids = texts.where("id % 7 = 0").select("id")
-    kept = neardup._only(texts, ids).collect()
+    kept = common.only(texts, ids).collect()
     assert sorted(r.id for r in kept) == [k for k in range(-3000, 3000) if k % 7 == 0]
     assert all(r.text == str(r.id) for r in kept)
 
@@ -217,6 +217,16 @@ def test_noise_is_less_likely_than_text(docs, spark):
     assert not keep[99] and keep[4] and keep[0] and keep[1]
 
 
+def test_only_trusted_texts_are_shuffled(spark, docs, monkeypatch):
+    seen = []
+    monkeypatch.setattr(perplexity, "train", lambda trusted, **_: seen.append(trusted) or np.zeros(64**4, np.float16))
+    perplexity.judge(docs, docs.where("doc_id > 12"))
+    joins = [x for x in seen[0]._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in x]
+    assert "getbit" in joins[1] and "getbit" not in joins[0]
+    assert sorted(t or "" for t, in seen[0].select("text").collect()) == sorted(
+        r.text or "" for r in docs.where("doc_id > 12").collect())
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     archive.write_token_files(none, str(tmp_path / "none"))
@@ -228,7 +238,7 @@ def test_empty_tables(spark, tmp_path):
 
 def test_texts_without_partners_are_not_shuffled(spark, docs):
     texts = docs.selectExpr("doc_id as id", "text")
-    found = neardup._only(texts, texts.where("id % 3 = 0").select("id").distinct())
+    found = common.only(texts, texts.where("id % 3 = 0").select("id").distinct())
     joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in line]
     assert len(joins) == 2 and "getbit" in joins[1] and "getbit" not in joins[0]
     assert sorted(r.id for r in found.collect()) == [i for i in range(16) if i % 3 == 0]
