@@ -40,7 +40,8 @@ def only(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
     A bitmap of hashed ids, of bounded size, goes to all tasks and drops most other rows
     where they are read; the join settles the rest. It is an inner join, because the
-    optimizer moves a semi join below the bitmap, and then all texts are shuffled.
+    optimizer moves a semi join below the bitmap, and then all texts are shuffled. It never
+    broadcasts the ids, so that it behaves alike at every size.
     """
     def bit(name):
         return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
@@ -51,4 +52,4 @@ def only(texts: DataFrame, ids: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     near = texts.join(F.broadcast(bits), F.bitmap_bucket_number(bit("id")) == F.col("part")).where(
         F.getbit(byte, (at % 8).cast("int")) == 1)
-    return near.select(texts.columns).join(ids, "id")
+    return near.select(texts.columns).join(ids.hint("merge"), "id")
