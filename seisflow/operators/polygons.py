@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from seisflow.functions import geo
-from seisflow.operators.relational import bounded_broadcast
+from seisflow.operators.relational import bounded_broadcast, fits
 
 # Numbers and coordinate pairs as they appear in outline text.
 _NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
@@ -163,6 +163,20 @@ def strip_index(outlines: DataFrame, strip_deg: float = STRIP_DEGREES) -> DataFr
             .agg(F.collect_list(F.struct("rec_id", "plate_name", "edges")).alias("cands")))
 
 
+def cell_index(strips: DataFrame, strip_deg: float = STRIP_DEGREES) -> DataFrame:
+    """``strip_index`` cut into cells as wide as a strip is high.
+
+    A cell holds the records that reach it within its strip, with their edges there and to its
+    right: those to its left can't touch a ray that leaves a point of the cell to the right.
+    """
+    column = F.sequence(F.floor(F.array_min(F.transform("c.edges", lambda e: F.least(e["x1"], e["x2"]))) / strip_deg),
+                        F.floor(F.array_max(F.transform("c.edges", lambda e: F.greatest(e["x1"], e["x2"]))) / strip_deg))
+    near = F.filter("c.edges", lambda e: F.greatest(e["x1"], e["x2"]) >= F.col("column") * strip_deg)
+    return (strips.select("strip", F.explode("cands").alias("c")).withColumn("column", F.explode(column))
+            .groupBy("strip", "column").agg(F.collect_list(F.struct("c.rec_id", "c.plate_name", near.alias("edges")))
+                                            .alias("cands")))
+
+
 def locate_points(points: DataFrame, outlines: DataFrame, px: str, py: str,
                   mode: str = "covers", strip_deg: float = STRIP_DEGREES,
                   keep_rec_id: bool = False, max_index_edges: int = 2_000_000) -> DataFrame:
@@ -172,14 +186,20 @@ def locate_points(points: DataFrame, outlines: DataFrame, px: str, py: str,
     row per record), ``mode="contains"`` excludes it (a point on an edge gets
     none from that record). A point with a NULL coordinate or in no record keeps
     one row with a NULL ``plate_name``. ``px``/``py`` are double columns.
+
+    Outlines of up to ``max_index_edges`` edges are broadcast. Beyond that, points and
+    outlines meet by cells of a grid, so no task gets all points of a latitude.
     """
     test = geo.covers_point if mode == "covers" else geo.contains_point
-    index = bounded_broadcast(strip_index(outlines, strip_deg), max_index_edges,
-                              F.aggregate("cands", F.lit(0), lambda a, c: a + F.size(c["edges"])))
+    strips, small = fits(strip_index(outlines, strip_deg), max_index_edges,
+                         F.aggregate("cands", F.lit(0), lambda a, c: a + F.size(c["edges"])))
     x, y = F.col(px), F.col(py)
-    joined = points.join(index, F.floor(y / strip_deg) == index["strip"], "left")
+    index, met = F.broadcast(strips), F.floor(y / strip_deg) == F.col("strip")
+    if not small:
+        index, met = cell_index(strips, strip_deg).hint("merge"), met & (F.floor(x / strip_deg) == F.col("column"))
+    joined = points.join(index, met, "left")
     hits = F.filter(F.col("cands"), lambda c: test(c["edges"], x, y))
-    out = joined.withColumn("_hit", F.explode_outer(hits)).drop("strip", "cands")
+    out = joined.withColumn("_hit", F.explode_outer(hits)).drop("strip", "column", "cands")
     cols = [c for c in points.columns] + [F.col("_hit.plate_name").alias("plate_name")]
     if keep_rec_id:
         cols.append(F.col("_hit.rec_id").alias("rec_id"))

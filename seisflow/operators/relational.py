@@ -15,21 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 
+def fits(df: DataFrame, max_units: int, weight: Column | None = None) -> tuple[DataFrame, bool]:
+    """``df``, persisted, and whether it has at most ``max_units`` rows, or, with ``weight`` (for
+    example the length of an array column), at most that many units in total."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    size = kept.count() if weight is None else (kept.agg(F.sum(weight)).first()[0] or 0)
+    return kept, size <= max_units
+
+
 def bounded_broadcast(df: DataFrame, max_units: int, weight: Column | None = None) -> DataFrame:
-    """Broadcast ``df`` only after checking its size: at most ``max_units`` rows,
-    or, with ``weight`` (for example the length of an array column), at most
-    that many units in total.
+    """Broadcast ``df`` only after checking its size with ``fits``.
 
     The side is persisted first so the check and the join share one
     computation. Beyond the bound the DataFrame is returned unhinted and Spark
     plans an ordinary shuffle join on the same keys.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    size = kept.count() if weight is None else \
-        (kept.agg(F.sum(weight)).first()[0] or 0)
-    if size <= max_units:
-        return F.broadcast(kept)
-    return kept
+    kept, small = fits(df, max_units, weight)
+    return F.broadcast(kept) if small else kept
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -209,7 +209,11 @@ def tsunami_plate_intensity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tsunami_plate_intensity_backfill(spark: SparkSession, root: str) -> DataFrame:
-    return ST.plate_intensity(topic(spark, root), outlines(spark, root), keep_late=True)
+    """Recompute the intensity report without late rows and replace its windows where they are stored."""
+    folder, plates = fresh_folder(spark, "plate-intensity"), outlines(spark, root)
+    for run, all_rows in enumerate((False, True)):
+        ST.store_windows(ST.plate_intensity(topic(spark, root), plates, keep_late=all_rows), folder, run)
+    return ST.stored_windows(spark, folder)
 
 
 def tsunami_region_damage(spark: SparkSession, root: str) -> DataFrame:
@@ -271,7 +275,7 @@ def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tsunami_intensity_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return ST.top_groups(tsunami_plate_intensity_backfill(spark, root), "tsunami_count",
+    return ST.top_groups(ST.plate_intensity(topic(spark, root), outlines(spark, root), keep_late=True), "tsunami_count",
                          ["plate_name"])
 
 

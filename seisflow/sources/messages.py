@@ -8,6 +8,8 @@ offset, timestamp, timestampType). Stored topics carry their arrival order as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
@@ -23,28 +25,36 @@ ENVELOPE = StructType([
 ])
 
 
-def to_messages(rows: DataFrame, key_col: str | None = None) -> DataFrame:
+def to_messages(rows: DataFrame, key_col: str | None = None, leave_out: Sequence[str] = ()) -> DataFrame:
     """Each row as a message: the key is the first (or ``key_col``) column as
     UTF-8 bytes (empty bytes for NULL); the value is a JSON object of every
-    column as text under its own name, NULL written as ""."""
+    column as text under its own name, NULL written as "". Columns to ``leave_out`` of
+    the object stay beside it."""
     key_col = key_col or rows.columns[0]
     payload = F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
-                         for c in rows.columns])
+                         for c in rows.columns if c not in leave_out])
     return rows.select(
         F.coalesce(F.col(key_col).cast("string"), F.lit("")).cast("binary").alias("key"),
-        F.to_json(payload).cast("binary").alias("value"))
+        F.to_json(payload).cast("binary").alias("value"), *leave_out)
 
 
 def messages_from_download(spark: SparkSession, csv_path: str, key_col: str = "ID") -> DataFrame:
-    """A CSV download (header, all text) as keyed JSON messages, in file order."""
+    """A CSV download (header, all text) as keyed JSON messages, with their ``place`` in the files."""
     from seisflow.sources.files import read_csv_text
-    return to_messages(read_csv_text(spark, csv_path, multiline=True), key_col)
+    rows = read_csv_text(spark, csv_path, multiline=True)
+    # Ids that increase within a file and from file to file.
+    return to_messages(rows.withColumn("place", F.monotonically_increasing_id()), key_col, leave_out=["place"])
 
 
 def publish(messages: DataFrame, *, fmt: str = "kafka", topic: str = TOPIC,
             path: str | None = None, options: dict[str, str] | None = None) -> None:
     """Send messages to a broker topic (``fmt="kafka"``, servers in ``options``)
-    or append them to a stored topic at ``path`` (any file format)."""
+    or append them to a stored topic at ``path`` (any file format).
+
+    Messages with a ``place`` are sent in that order: the tasks hold one stretch each.
+    """
+    if "place" in messages.columns:
+        messages = messages.repartitionByRange("place").sortWithinPartitions("place")
     if fmt == "kafka":
         (messages.selectExpr("key", "value").write.format("kafka")
          .options(**(options or {})).option("topic", topic).save())

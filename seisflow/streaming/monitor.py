@@ -26,6 +26,7 @@ from pyspark.storagelevel import StorageLevel
 from seisflow.streaming import reports as RP
 from seisflow.streaming.batches import first_rows, windows_by_batch
 from seisflow.streaming.parse import parse_messages
+from seisflow.streaming.stored import top_groups
 
 HEARTBEAT_KEY = "__heartbeat__"
 
@@ -168,6 +169,17 @@ def start_monitor(spark: SparkSession, raw_stream: DataFrame, statics: Statics,
     return started
 
 
+def start_leaderboard(groups: DataFrame, by: str, tie: Sequence[str], checkpoint: str,
+                      emit: Callable[[DataFrame, int], None], k: int = 10) -> StreamingQuery:
+    """Give ``emit`` the ``k`` largest groups of all windows after every batch.
+
+    ``groups`` is a windowed report over the live stream. A late row may lift any old
+    window, so none is forgotten: the state holds one row per window and group.
+    """
+    return (groups.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda found, batch_id: emit(top_groups(found, by, list(tie), k), batch_id)).start())
+
+
 def start_first_messages(raw_stream: DataFrame, checkpoint: str, folder: str,
                          order: Sequence[str] = ("partition", "offset")) -> StreamingQuery:
     """Keep the first message of each tsunami id for the life of the stream.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seisflow.operators import eventtime as ET
@@ -56,6 +56,18 @@ def plate_intensity(topic: DataFrame, outlines: DataFrame, keep_late: bool = Fal
                                                   outlines))
 
 
+def store_windows(report: DataFrame, folder: str, run: int) -> None:
+    """Add a report's windows to its stored table; those of a later ``run`` replace earlier ones."""
+    report.withColumn("run", F.lit(run).cast("bigint")).write.mode("append").parquet(folder)
+
+
+def stored_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored report: each window's rows as its latest run has them."""
+    rows = spark.read.parquet(folder)
+    latest = rows.groupBy("window_start").agg(F.max("run").alias("run"))
+    return rows.join(latest, ["window_start", "run"]).select([c for c in rows.columns if c != "run"])
+
+
 def region_damage(topic: DataFrame) -> DataFrame:
     return RP.region_damage(on_time(parsed(topic)))
 

@@ -9,6 +9,7 @@ from test_stream_rules import topic_of
 from seisflow.streaming import batches, monitor
 from seisflow.streaming import reports as RP
 from seisflow.streaming import stored as ST
+from seisflow.streaming.parse import parse_messages
 
 ORDER = ("_file", "_pos")
 
@@ -67,3 +68,33 @@ def test_first_messages_in_any_order_and_after_a_restart(spark, topic, tmp_path)
         query.stop()
     assert sorted(monitor.first_messages(spark, f"{tmp_path}/first").collect(), key=str) == \
         sorted(ST.dedup_first(topic).select("id", "partition", "offset", "timestamp").collect(), key=str)
+
+
+def test_live_leaderboard_is_that_of_all_rows_so_far(spark, topic, tmp_path):
+    boards = []
+    stream = spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/topic/*")
+    tie = ["country", "cause"]
+    query = None
+    for i, end in enumerate((60, 61, 250, 400)):
+        begin = (0, 60, 61, 250)[i]
+        topic.where(F.col("_pos").between(begin, end - 1)).coalesce(1).write.parquet(f"{tmp_path}/topic/{i}")
+        query = query or monitor.start_leaderboard(
+            RP.country_causes(parse_messages(stream)), "source_count", tie, f"{tmp_path}/checkpoint",
+            lambda f, i: boards.append(f.collect()))
+        query.processAllAvailable()
+        so_far = ST.country_causes(topic.where(F.col("_pos") < end), keep_late=True)
+        assert boards[-1] == ST.top_groups(so_far, "source_count", tie).collect()
+    query.stop()
+    assert len(boards) == 4
+
+
+def test_recomputed_windows_replace_stored_ones(spark, topic, tmp_path):
+    folder, live = str(tmp_path / "report"), ST.country_causes(topic)
+    ST.store_windows(live, folder, 0)
+    assert sorted(ST.stored_windows(spark, folder).collect()) == sorted(live.collect())
+    every = ST.country_causes(topic, keep_late=True)
+    first = every.agg(F.min("window_start")).first()[0]
+    for run in (1, 2):
+        ST.store_windows(every.where(F.col("window_start") == first), folder, run)
+        want = live.where(F.col("window_start") != first).union(every.where(F.col("window_start") == first))
+        assert sorted(ST.stored_windows(spark, folder).collect()) == sorted(want.collect())

@@ -61,3 +61,13 @@ def test_published_messages_decode_back(spark, small):
                                      "ID string, COMMENTS string").alias("v"))
     mism = parsed.filter((F.col("k") != F.col("v.ID")) & F.col("v.ID").isNotNull())
     assert mism.count() == 0 and parsed.count() == cat.count()
+
+
+def test_messages_are_published_in_file_order(spark, tmp_path):
+    rows = spark.range(500).selectExpr("cast(id * 7 % 500 as string) ID", "'made up' as `TEXT`")
+    files.write_csv_text(rows.coalesce(3), f"{tmp_path}/download")
+    messages.publish(messages.messages_from_download(spark, f"{tmp_path}/download"), fmt="parquet", path=f"{tmp_path}/topic")
+    sent = spark.read.parquet(f"{tmp_path}/topic")
+    order = [bytes(r.key).decode() for r in sent.orderBy(F.input_file_name(), F.monotonically_increasing_id()).collect()]
+    assert order == [r.ID for r in files.read_csv_text(spark, f"{tmp_path}/download", multiline=True).collect()]
+    assert set(sent.columns) == {"key", "value", "place"} and "place" not in bytes(sent.first().value).decode()

@@ -167,3 +167,18 @@ def test_wkt_export_round_trip(spark, small):
 
 def test_km_to_degrees():
     assert geo.km_to_lat_degrees(100.0) == pytest.approx(100 / (2 * math.pi * 6371.008) * 360)
+
+
+@pytest.mark.parametrize("mode", ["covers", "contains"])
+def test_large_outlines_meet_points_by_cells(spark, small, mode):
+    o = polygons.parse_outlines(spark.read.parquet(f"{small}/plate_shapes.parquet"))
+    corners = [(r.x1, r.y1) for r in polygons.boundary_edges(o).select("x1", "y1").distinct().collect()]
+    rnd = random.Random(6)
+    pts = [(rnd.uniform(-180, 180), rnd.uniform(-90, 90)) for _ in range(1500)] + corners
+    points = points_of(spark, pts).union(spark.sql("select -1, null, 1.0d union all select -2, 5.0d, null"))
+    by_strip = polygons.locate_points(points, o, "px", "py", mode, keep_rec_id=True)
+    by_cell = polygons.locate_points(points, o, "px", "py", mode, keep_rec_id=True, max_index_edges=0)
+    assert sorted(map(str, by_cell.collect())) == sorted(map(str, by_strip.collect()))
+    plan = by_cell._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan.split("InMemoryTableScan")[0]
+    assert all("column" in line for line in plan.split("\n") if "SortMergeJoin" in line)
