@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seisflow.functions import geo
+from seisflow.operators.relational import bounded_broadcast
 
 
 def _epoch_day(ts: Column) -> Column:
@@ -89,13 +90,15 @@ def space_time_pairs(anchors: DataFrame, events: DataFrame, *, time_col: str = "
                      day_from: int = -3, day_to: int = 7, radius_km: float = 100.0,
                      lat_band_deg: float = 1.0, lon_cell_deg: float = 1.0,
                      radius_m: float = geo.EARTH_RADIUS_M,
-                     anchor_prefix: str = "m_", event_prefix: str = "e_") -> DataFrame:
+                     anchor_prefix: str = "m_", event_prefix: str = "e_",
+                     max_anchor_cells: int = 1_000_000) -> DataFrame:
     """All (anchor, event) pairs with ``day_from <= day(E) - day(A) <= day_to`` and
     great-circle distance <= ``radius_km``.
 
     Columns of each side come out with their prefix, plus ``day_diff`` and
     ``distance_km``. Rows with a NULL time or coordinate form no pair; an anchor
-    that is also an event pairs with itself.
+    that is also an event pairs with itself. Up to ``max_anchor_cells`` keys of anchors are
+    broadcast, so the events stay where they are; beyond that both sides are shuffled.
     """
     day_bin = day_to - day_from + 1
     need = [time_col, lon_col, lat_col]
@@ -108,7 +111,7 @@ def space_time_pairs(anchors: DataFrame, events: DataFrame, *, time_col: str = "
                       radius_km, day_bin, lat_band_deg, lon_cell_deg, radius_m)
     ek = event_cells(e, ep + time_col, ep + lon_col, ep + lat_col, day_bin,
                      lat_band_deg, lon_cell_deg)
-    j = ak.join(ek, ["_tb", "_lb", "_lc"])
+    j = ek.join(bounded_broadcast(ak, max_anchor_cells), ["_tb", "_lb", "_lc"])
     dd = F.datediff(F.to_date(F.col(ep + time_col)), F.to_date(F.col(ap + time_col)))
     dist = geo.sphere_km(F.col(ap + lon_col).cast("double"), F.col(ap + lat_col).cast("double"),
                          F.col(ep + lon_col).cast("double"), F.col(ep + lat_col).cast("double"),

@@ -13,6 +13,11 @@ def test_aftershock_join_is_an_equi_join(spark, small):
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
 
 
+def test_few_mainshocks_are_broadcast(spark, small):
+    plan = plan_of(Q.aftershock_pairs(spark, small)).split("InMemoryTableScan")[0]
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
 def test_event_pipeline_has_no_python(spark, small):
     for df in (Q.plate_statistics(spark, small), Q.nearest_border(spark, small),
                Q.tsunami_plate_intensity(spark, small)):
