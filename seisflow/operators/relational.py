@@ -9,6 +9,7 @@ partial aggregation instead of sorting whole groups.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,23 +108,24 @@ def min_support(count_col: Column, label_col: Column, labels: Sequence[str],
     return count_col >= need
 
 
-def extreme_row(df: DataFrame, key: str, value: str, tie: Sequence[Column],
-                keep: Sequence[str]) -> DataFrame:
-    """Per ``key``: the row with the largest ``value`` (NULLs last), ties broken
-    by ``tie`` ascending; returns ``key`` and the ``keep`` columns of that row.
+def extreme_rows(df: DataFrame, key: str, values: Sequence[str], tie: Sequence[Column],
+                 keep: Sequence[str]) -> DataFrame:
+    """Per ``key``, for each of ``values``: the row with the largest one (NULLs last), ties
+    broken by ``tie`` ascending. Returns ``key`` and, under each value's name, a struct of that
+    value and the ``keep`` columns of its row.
 
-    The largest value per key is a hash aggregation of one number; only rows
-    holding it (found through a broadcast of that small per-key table) reach
-    the tie-break, which orders structs and so needs a sort-based aggregation.
-    The input itself is never sorted.
+    The largest values per key are a hash aggregation of plain numbers; only rows holding
+    one (found through a broadcast of that small per-key table) reach the tie-break,
+    which orders structs and so needs a sort-based aggregation. The input itself is never
+    sorted, and read twice however many values there are.
     """
-    top = df.groupBy(key).agg(F.max(value).alias("_top"))
-    at_top = df.join(F.broadcast(top), df[key].eqNullSafe(top[key]) &
-                     df[value].eqNullSafe(top["_top"])).drop(top[key]).drop("_top")
-    pick = F.min(F.struct(*[t.alias(f"_t{i}") for i, t in enumerate(tie)],
-                          *[F.col(c).alias(f"_k_{c}") for c in keep]))
-    return (at_top.groupBy(key).agg(pick.alias("_p"))
-            .select(key, *[F.col(f"_p._k_{c}").alias(c) for c in keep]))
+    top = df.groupBy(F.col(key).alias("_key")).agg(*[F.max(v).alias(f"_top_{v}") for v in values])
+    holds = {v: F.col(v).eqNullSafe(F.col(f"_top_{v}")) for v in values}
+    at_top = df.join(F.broadcast(top), F.col(key).eqNullSafe(F.col("_key"))).where(reduce(Column.__or__, holds.values()))
+    ties = [t.alias(f"_t{i}") for i, t in enumerate(tie)]
+    best = at_top.groupBy(key).agg(*[
+        F.min(F.when(holds[v], F.struct(*ties, F.struct(v, *keep).alias("row")))).alias(v) for v in values])
+    return best.select(key, *[F.col(f"{v}.row").alias(v) for v in values])
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:

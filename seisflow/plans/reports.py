@@ -8,6 +8,8 @@ each count once.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,22 +62,17 @@ def century_extreme_earthquakes(quakes: DataFrame) -> DataFrame:
     century gives two half-filled rows, as a full outer join on a NULL key does.
     """
     q = earthquakes(quakes).withColumn("century", C.century_of("time"))
-
-    def pick(value: str, prefix: str, out: str, key: str) -> DataFrame:
-        best = R.extreme_row(q, "century", value,
-                             [F.col("id"), F.col("plate_name").isNull(), F.col("plate_name")],
-                             [value, "plate_name", "place"])
-        return best.select(F.col("century").alias(key), F.col(value).alias(out),
-                           F.col("plate_name").alias(f"plate_{prefix}"),
-                           F.col("place").alias(f"place_{prefix}"))
-
-    depth = pick("depth", "max_depth", "maximum_depth", "_cd")
-    mag = pick("magnitude", "max_magnitude", "maximum_magnitude", "_cm")
-    j = depth.join(mag, F.col("_cd") == F.col("_cm"), "full")
-    return (j.select(F.coalesce("_cd", "_cm").alias("century"),
-                     "maximum_depth", "plate_max_depth", "place_max_depth",
-                     "maximum_magnitude", "plate_max_magnitude", "place_max_magnitude")
-            .orderBy(F.asc_nulls_first("century"), F.asc_nulls_first("maximum_depth")))
+    best = R.extreme_rows(q, "century", ["depth", "magnitude"],
+                          [F.col("id"), F.col("plate_name").isNull(), F.col("plate_name")], ["plate_name", "place"])
+    depth, magnitude = F.col("depth"), F.col("magnitude")
+    halves = F.array(F.struct(depth, F.nullif(magnitude, magnitude).alias("magnitude")),
+                     F.struct(F.nullif(depth, depth).alias("depth"), magnitude))
+    rows = F.when(F.col("century").isNull(), halves).otherwise(F.array(F.struct(depth, magnitude)))
+    return (best.select("century", F.inline(rows)).select(
+        "century", F.col("depth.depth").alias("maximum_depth"), F.col("depth.plate_name").alias("plate_max_depth"),
+        F.col("depth.place").alias("place_max_depth"), F.col("magnitude.magnitude").alias("maximum_magnitude"),
+        F.col("magnitude.plate_name").alias("plate_max_magnitude"), F.col("magnitude.place").alias("place_max_magnitude"))
+        .orderBy(F.asc_nulls_first("century"), F.asc_nulls_first("maximum_depth")))
 
 
 def seasonal_plate_activity(quakes: DataFrame) -> DataFrame:
@@ -105,6 +102,26 @@ def magnitude_distance_to_plate_boundary(quakes: DataFrame) -> DataFrame:
             .orderBy(F.desc("magnitude_category")))
 
 
+def plate_b_values(quakes: DataFrame) -> DataFrame:
+    """Per plate: how earthquake numbers fall with magnitude (the Gutenberg-Richter b-value).
+
+    Magnitudes count by the decimal number they are written as, rounded to one place. The
+    catalogue is taken as complete from the most frequent magnitude on (ties: the larger).
+    """
+    step = F.round(F.col("magnitude").cast("string").cast("decimal(12,6)"), 1)
+    counts = (earthquakes(quakes).filter(F.col("plate_name").isNotNull() & F.col("magnitude").isNotNull())
+              .groupBy("plate_name", step.alias("step")).agg(F.count("*").alias("n")))
+    plates = counts.groupBy("plate_name").agg(
+        F.max(F.struct("n", "step")).getField("step").alias("complete"),
+        F.collect_list(F.struct("step", "n")).alias("steps"))  # one for each tenth of magnitude
+    above = F.filter("steps", lambda s: s["step"] >= F.col("complete"))
+    total = F.aggregate(above, F.lit(0).cast("long"), lambda a, s: a + s["n"])
+    weighed = F.aggregate(above, F.lit(0.0), lambda a, s: a + s["n"] * s["step"].cast("double"))
+    complete = F.col("complete").cast("double")
+    return plates.select("plate_name", complete.alias("completeness_magnitude"), total.alias("total_occurrences"),
+                         (math.log10(math.e) / (weighed / total - (complete - 0.05))).alias("b_value"))
+
+
 def stations_error_analysis(quakes: DataFrame) -> DataFrame:
     """Mean magnitude and depth error per station-count band (stations > 0)."""
     return (earthquakes(quakes).filter(F.col("num_stations") > 0)

@@ -21,6 +21,7 @@ from seisflow.plans import declustering as DC
 from seisflow.plans import jobs as JB
 from seisflow.plans import prepare as PR
 from seisflow.plans import reports as RP
+from seisflow.plans import sources as SO
 from seisflow.session import fresh_folder, use_utc
 from seisflow.sources import messages as MS
 from seisflow.streaming import archive as AR
@@ -123,6 +124,14 @@ def magnitude_distance_to_plate_boundary(spark: SparkSession, root: str) -> Data
     return RP.magnitude_distance_to_plate_boundary(quakes(spark, root))
 
 
+def plate_b_values(spark: SparkSession, root: str) -> DataFrame:
+    return RP.plate_b_values(quakes(spark, root))
+
+
+def tsunami_source_quakes(spark: SparkSession, root: str) -> DataFrame:
+    return SO.tsunami_source_quakes(raw_table(spark, root, "tsunami_catalog"), catalog_latest_versions(spark, root))
+
+
 def stations_error_analysis(spark: SparkSession, root: str) -> DataFrame:
     return RP.stations_error_analysis(quakes(spark, root))
 

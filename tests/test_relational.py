@@ -3,14 +3,16 @@ from pyspark.sql import functions as F
 from seisflow.operators import relational as R
 
 
-def test_extreme_row_ties_and_nulls(spark):
+def test_extreme_rows_ties_and_nulls(spark):
     rows = [("a", 5.0, "x2", "p"), ("a", 5.0, "x1", None), ("a", 5.0, "x1", "q"),
             ("a", 1.0, "x0", "r"), ("b", None, "y1", "s"), ("b", None, "y0", "t"),
             (None, 3.0, "z", "u")]
     df = spark.createDataFrame(rows, "g string, v double, id string, plate string")
-    got = {r["g"]: (r["v"], r["id"], r["plate"]) for r in R.extreme_row(
-        df, "g", "v", [F.col("id"), F.col("plate").isNull(), F.col("plate")],
-        ["v", "id", "plate"]).collect()}
+    found = R.extreme_rows(df.withColumn("less", -F.col("v")), "g", ["v", "less"],
+                           [F.col("id"), F.col("plate").isNull(), F.col("plate")], ["id", "plate"]).collect()
+    got = {r["g"]: tuple(r["v"]) for r in found}
+    assert {r["g"]: tuple(r["less"]) for r in found} == {
+        "a": (-1.0, "x0", "r"), "b": (None, "y0", "t"), None: (-3.0, "z", "u")}
     # Largest value, then smallest id, then smallest plate with NULL last.
     assert got["a"] == (5.0, "x1", "q")
     # All values NULL: the tie-break runs over every row of the group.
