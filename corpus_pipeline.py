@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisflow.llm import lines, mixing, neardup, packing, toxicity
-from seisflow.llm.common import stored, whole_row
+from seisflow.llm.common import only, stored, whole_row
 from seisflow.llm.queries import TOXIC_FROM
 
 
@@ -37,9 +37,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Rows that repeat an id are one document, and so are rows without an id that have equal texts.
     """
     copies = neardup.near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    rows = docs.select(whole_row(docs).alias("document"), "doc_id",
-                       F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_hash"))
-    return rows.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text_hash"]).select("document.*")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = docs.where("doc_id is not null").join(copies.union(repeated).distinct(), "doc_id", "left_anti")
+    # Few or no rows repeat an id, so only those are put together.
+    rows = docs.select(F.col("doc_id").alias("id"), whole_row(docs).alias("document"))
+    first = only(rows, repeated.join(copies, "doc_id", "left_anti").withColumnRenamed("doc_id", "id")).dropDuplicates(["id"])
+    nameless = docs.where("doc_id is null").dropDuplicates(["text"])
+    return single.select(docs.columns).union(first.select("document.*")).union(nameless)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
