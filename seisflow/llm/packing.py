@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seisflow.llm.common import named, stored
-from seisflow.llm.tokens import TextEncoder, grouped, shared_tokenizer
+from seisflow.llm.tokens import ROOM, TextEncoder, grouped, shared_tokenizer
 
 TEXT_CHARS = 2_000_000
 ROUNDS = 400
@@ -114,7 +114,7 @@ def places(plan: Counter, size: int) -> tuple[np.ndarray, ...]:
 
 
 def pack_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                   tokenizer: str | None = None, end_id: int = 2, size: int = 1024) -> DataFrame:
+                   tokenizer: str | None = None, end_id: int = 2, size: int = 1024, remembered: int = ROOM) -> DataFrame:
     """Pack all documents into as few sequences of at most ``size`` ids as the plan finds.
 
     A document is its text's ids (null: none) and ``end_id``. Only documents over ``size``
@@ -128,7 +128,7 @@ def pack_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches):
-        encoder, seen = TextEncoder(*shared.value), np.zeros(size + 1, np.int64)
+        encoder, seen = TextEncoder(*shared.value, remembered), np.zeros(size + 1, np.int64)
         part = TaskContext.get().partitionId()
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]

@@ -17,7 +17,7 @@ LOOSE = re.compile(r" (?!\S)")
 #: A piece whose only space comes first: of its ids, only the first stands for a space.
 WORD = re.compile(r" \S[^ ]*")
 BATCH = 500
-#: Pieces a process remembers at most, and the longest it remembers.
+#: Pieces a process remembers by default (about 250 bytes each), and the longest it remembers.
 ROOM, LONG = 1_000_000, 64
 
 
@@ -37,12 +37,12 @@ class TextEncoder:
 
     Byte-level tokenizers treat the text between two cuts (``CUT``) on its own, so each
     distinct piece goes through the tokenizer once and its ids are remembered, for up to
-    ``ROOM`` pieces. Texts that hold one of the tokenizer's added tokens, such as
+    ``room`` pieces. Texts that hold one of the tokenizer's added tokens, such as
     <|endoftext|>, go through it whole, as do all texts with other tokenizers.
     """
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes]):
-        self.tokenizer, self.known = tokenizer, known
+    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes], room: int = ROOM):
+        self.tokenizer, self.known, self.room = tokenizer, known, room
         self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         parts = json.loads(tokenizer.to_str()) if "" not in known else None
         if parts and _cuts_at_spaces(parts):
@@ -84,7 +84,7 @@ class TextEncoder:
 
     def _by_pieces(self, texts: list[str]) -> list[bytes]:
         known, pieces = self.known, list(map(_pieces, texts))
-        if len(known) > ROOM:
+        if len(known) > self.room:
             known.clear()
             known[""] = b""
         new = set().union(*pieces).difference(known)
