@@ -52,8 +52,11 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing.pack_documents(docs)
+    """Where each piece of each document lies in the training sequences.
+
+    Workers still hold memory of the stages before, so they remember fewer pieces of text.
+    """
+    return packing.pack_documents(docs, remembered=250_000)
 
 
 STAGES = [("toxicity", without_toxic), ("shared lines", without_shared_lines),
