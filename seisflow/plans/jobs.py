@@ -25,6 +25,9 @@ from seisflow.sources import files
 
 log = logging.getLogger(__name__)
 
+#: Skipped outlines that the log names one by one.
+LOGGED = 100
+
 Writer = Callable[[DataFrame, str], None]
 
 
@@ -38,10 +41,11 @@ def prepare_tables(spark: SparkSession, raw_catalog: DataFrame, raw_plates: Data
     use_utc(spark)
     out_dir = out_dir.rstrip("/")
     outlines = polygons.parse_outlines(raw_plates).persist(StorageLevel.MEMORY_AND_DISK)
-    # The outline table is small (one row per outline record), so listing its
-    # invalid records on the driver is bounded.
-    for row in outlines.filter(~F.col("valid")).select("plate_name", "error").collect():
+    invalid = outlines.filter(~F.col("valid")).select("plate_name", "error")
+    for row in invalid.limit(LOGGED).collect():
         log.warning("plate outline %r skipped: %s", row["plate_name"], row["error"])
+    if (more := invalid.count() - LOGGED) > 0:
+        log.warning("%d more plate outlines skipped", more)
     paths = {name: f"{out_dir}/{name}" for name in ("quakes", "plates", "shared_borders")}
     quakes = PR.locate_events(PR.clean_catalog(raw_catalog, with_point=True), outlines)
     files.write_parquet(quakes.select(*PR.CLEAN_COLUMNS, "location_geometry", "plate_name",

@@ -1,8 +1,13 @@
+import datetime as dt
+import json
+import math
+
 import pytest
 
 from seisflow.operators import borders as B
 from seisflow.operators import polygons
 from seisflow.plans import borders as PB
+from seisflow.streaming import stored as ST
 
 
 def sq(x0, y0, x1, y1):
@@ -104,3 +109,35 @@ def test_border_activity_by_year(spark):
     assert [tuple(r) for r in PB.top_peak_borders(peak, 1).collect()] == [(2001, "A", "B", 2)]
     assert [tuple(r) for r in PB.yearly_border_activity(quakes, p).collect()] == [
         (2001, "A", "B", 2), (2001, "A", "C", 1), (2002, "A", "C", 1)]
+
+
+def test_borders_within_a_distance(spark):
+    p = parts_of(spark, [("A", sq(0, 0, 10, 10)), ("B", sq(10, 0, 20, 10)), ("C", sq(0, 10, 10, 20))])
+    points = spark.createDataFrame([(1, "A", 9.5, 9.5), (2, "A", 9.5, 5.0), (3, "A", 5.0, 5.0), (4, None, 9.5, 9.5),
+                                    (5, "C", 5.0, 10.1)], "i int, plate_name string, px double, py double")
+    found = B.borders_within(points, B.border_line_work(p), "px", "py", limit_km=100.0).collect()
+    # Half a degree is 55.6 km along a meridian, and less along a parallel. Borders belong to the smaller name.
+    degree = math.pi * 6371.008 / 180
+    want = {(1, "B"): degree / 2 * math.cos(math.radians(9.5)), (1, "C"): degree / 2,
+            (2, "B"): degree / 2 * math.cos(math.radians(5))}
+    assert {(r.i, r.neighbor_plate): r.distance_km for r in found} == pytest.approx(want, rel=1e-4)
+
+
+def test_hotspots_count_first_messages_near_a_border(spark):
+    p = parts_of(spark, [("A", sq(0, 0, 10, 10)), ("B", sq(10, 0, 20, 10))])
+    outlines = polygons.parse_outlines(spark.createDataFrame(
+        [("A", sq(0, 0, 10, 10)), ("B", sq(10, 0, 20, 10))], "plate_name string, wkt string"))
+    start = dt.datetime(2026, 6, 1)
+    # Made-up messages: id, longitude and second of arrival; "a" comes twice, "c" is far from the border.
+    sent = [("a", "9.5", 1), ("a", "9.9", 2), ("b", "9.0", 3), ("c", "5", 4), ("d", "9.5", 70)]
+    topic = spark.createDataFrame([
+        (i.encode(), json.dumps({"ID": i, "LONGITUDE": x, "LATITUDE": "5"}).encode(), "tsunamis", 0, n,
+         start + dt.timedelta(seconds=s), 0, "f", n) for n, (i, x, s) in enumerate(sent)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+        "timestampType int, _file string, _pos bigint")
+    peak = spark.createDataFrame([("A", "B", 7)], "plate string, neighbor_plate string, total_occurrences long")
+    found = ST.border_hotspots(topic, outlines, B.border_line_work(p), peak).orderBy("window_start").collect()
+    km = math.pi * 6371.008 / 180 * math.cos(math.radians(5))
+    # One degree of longitude is 110.8 km here, so "b" is too far as well.
+    assert [tuple(r)[2:6] for r in found] == [("A", "B", 7, 1), ("A", "B", 7, 1)]
+    assert [r.avg_km_to_border_1m for r in found] == pytest.approx([km / 2, km / 2], rel=1e-4)
