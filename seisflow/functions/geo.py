@@ -74,18 +74,50 @@ def closest_on_segment(e: Column, px: Column, py: Column) -> Column:
                     cx.alias("x"), cy.alias("y"))
 
 
+def spans(edges: Column) -> Column:
+    """Segments as ``array<struct<x, y, dx, dy, len2>>``: start, extent and squared length.
+
+    What ``closest_on_spans`` and ``squared_distances`` need of each segment for every point.
+    """
+    return F.transform(edges, lambda e: F.struct(
+        e["x1"].alias("x"), e["y1"].alias("y"), (e["x2"] - e["x1"]).alias("dx"), (e["y2"] - e["y1"]).alias("dy"),
+        ((e["x2"] - e["x1"]) * (e["x2"] - e["x1"]) + (e["y2"] - e["y1"]) * (e["y2"] - e["y1"])).alias("len2")))
+
+
+def _closest_places(lines: Column, px: Column, py: Column) -> Column:
+    """``array<struct<x, y>>``: the closest point of each of the ``spans``, as ``closest_on_segment``.
+
+    Array functions run interpreted and evaluate a repeated expression for every
+    reference, so each step hands its results to the next.
+    """
+    shares = F.transform(lines, lambda s: F.when(s["len2"] > 0, F.least(F.lit(1.0), F.greatest(
+        F.lit(0.0), ((px - s["x"]) * s["dx"] + (py - s["y"]) * s["dy"]) / s["len2"]))).otherwise(F.lit(0.0)))
+    return F.zip_with(lines, shares, lambda s, t: F.struct(
+        (s["x"] + t * s["dx"]).alias("x"), (s["y"] + t * s["dy"]).alias("y")))
+
+
+def _squared(c: Column, px: Column, py: Column) -> Column:
+    return (px - c["x"]) * (px - c["x"]) + (py - c["y"]) * (py - c["y"])
+
+
 def closest_point(edges: Column, px: Column, py: Column) -> Column:
     """Planar closest point over an array of segments (smallest d2, then x, then y)."""
-    return F.array_min(F.transform(edges, lambda e: closest_on_segment(e, px, py)))
+    return closest_on_spans(spans(edges), px, py)
+
+
+def closest_on_spans(lines: Column, px: Column, py: Column) -> Column:
+    """``closest_point`` where many points meet the same segments, given as their ``spans``."""
+    return F.array_min(F.transform(_closest_places(lines, px, py), lambda c: F.struct(
+        _squared(c, px, py).alias("d2"), c["x"].alias("x"), c["y"].alias("y"))))
 
 
-def squared_distances(edges: Column, px: Column, py: Column) -> Column:
-    """``array<double>``: squared planar distance from the point to each segment.
+def squared_distances(lines: Column, px: Column, py: Column) -> Column:
+    """``array<double>``: squared planar distance from the point to each of the ``spans``.
 
     A primitive array, so picking the nearest segment is a plain ``array_min``
     instead of an ordering of structs.
     """
-    return F.transform(edges, lambda e: closest_on_segment(e, px, py)["d2"])
+    return F.transform(_closest_places(lines, px, py), lambda c: _squared(c, px, py))
 
 
 def nearest_segment(edges: Column, d2s: Column) -> Column:
@@ -94,22 +126,31 @@ def nearest_segment(edges: Column, d2s: Column) -> Column:
     return F.element_at(edges, F.array_position(d2s, F.array_min(d2s)).cast("int"))
 
 
-def sphere_km(x1: Column, y1: Column, x2: Column, y2: Column,
-              radius_m: float = EARTH_RADIUS_M) -> Column:
-    """Great-circle distance in km between two lon/lat points (haversine).
-
-    NULL when any coordinate is NULL; the clamp to 1 never turns a NULL into a
-    distance because it is applied only to non-NULL values.
-    """
+def haversine(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    """The haversine of the angle between two lon/lat points, as ``haversine_km`` takes it."""
     p1 = F.radians(y1)
     p2 = F.radians(y2)
     dp = p2 - p1
     dl = F.radians(x2) - F.radians(x1)
-    h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+
+
+def haversine_km(h: Column, radius_m: float = EARTH_RADIUS_M) -> Column:
+    """Great-circle km of a haversine.
+
+    The clamp to 1 never turns a NULL into a distance because it is applied only to
+    non-NULL values.
+    """
     h = F.when(h.isNotNull(), F.least(F.lit(1.0), h))
     return F.lit(2.0 * radius_m / 1000.0) * F.asin(F.sqrt(h))
 
 
+def sphere_km(x1: Column, y1: Column, x2: Column, y2: Column,
+              radius_m: float = EARTH_RADIUS_M) -> Column:
+    """Great-circle distance in km between two lon/lat points; NULL when any coordinate is NULL."""
+    return haversine_km(haversine(x1, y1, x2, y2), radius_m)
+
+
 def km_to_lat_degrees(km: float, radius_m: float = EARTH_RADIUS_M) -> float:
     """Latitude span, in degrees, of ``km`` along a meridian."""
     return km * 1000.0 / radius_m * 180.0 / math.pi

@@ -221,6 +221,7 @@ def nearest_border(points: DataFrame, line_work: DataFrame, px: str, py: str,
     is. NULL without candidates. Borders are grouped per plate and broadcast
     (size checked), so the point table is not shuffled.
     """
+    line_work = line_work.withColumn("lines", geo.spans(F.col("lines")))
     lw = line_work.select(F.col("plate").alias("_key"), "plate", "neighbor_plate", "lines")
     if symmetric:
         lw = lw.unionByName(line_work.select(F.col("neighbor_plate").alias("_key"), "plate",
@@ -236,10 +237,13 @@ def nearest_border(points: DataFrame, line_work: DataFrame, px: str, py: str,
     # evaluated again for every reference.
     closest = F.transform("_cands", lambda c: F.struct(
         c["plate"].alias("plate"), c["neighbor_plate"].alias("neighbor_plate"),
-        geo.closest_point(c["lines"], x, y).alias("cp")))
-    dist = F.transform(F.col("_closest"), lambda c: F.struct(
+        geo.closest_on_spans(c["lines"], x, y).alias("cp")))
+    angle = F.transform(F.col("_closest"), lambda c: F.struct(
         c["plate"].alias("plate"), c["neighbor_plate"].alias("neighbor_plate"),
-        geo.sphere_km(x, y, c["cp"]["x"], c["cp"]["y"]).alias("d")))
+        geo.haversine(x, y, c["cp"]["x"], c["cp"]["y"]).alias("h")))
+    dist = F.transform(angle, lambda c: F.struct(
+        c["plate"].alias("plate"), c["neighbor_plate"].alias("neighbor_plate"),
+        geo.haversine_km(c["h"]).alias("d")))
     best = F.array_min(F.transform(F.col("_dist"), lambda c: F.struct(
         F.round(c["d"], 6).alias("d6"), c["plate"].alias("plate"),
         c["neighbor_plate"].alias("neighbor_plate"), c["d"].alias("distance_km"))))
@@ -253,14 +257,14 @@ def borders_within(points: DataFrame, line_work: DataFrame, px: str, py: str,
     """One row per point and border of its plate lying under ``limit_km``, with
     ``neighbor_plate`` and ``distance_km``."""
     lw = bounded_broadcast(
-        line_work.groupBy("plate").agg(F.collect_list(F.struct("neighbor_plate", "lines"))
-                                       .alias("_cands")), max_segments,
+        line_work.withColumn("lines", geo.spans(F.col("lines"))).groupBy("plate")
+        .agg(F.collect_list(F.struct("neighbor_plate", "lines")).alias("_cands")), max_segments,
         F.aggregate("_cands", F.lit(0), lambda a, c: a + F.size(c["lines"])))
     j = points.join(lw, points[plate_col] == lw["plate"]).drop(lw["plate"])
     x, y = F.col(px), F.col(py)
     closest = F.transform("_cands", lambda c: F.struct(
         c["neighbor_plate"].alias("neighbor_plate"),
-        geo.closest_point(c["lines"], x, y).alias("cp")))
+        geo.closest_on_spans(c["lines"], x, y).alias("cp")))
     scored = F.transform(F.col("_closest"), lambda c: F.struct(
         c["neighbor_plate"].alias("neighbor_plate"),
         geo.sphere_km(x, y, c["cp"]["x"], c["cp"]["y"]).alias("distance_km")))

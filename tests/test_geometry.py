@@ -182,3 +182,17 @@ def test_large_outlines_meet_points_by_cells(spark, small, mode):
     plan = by_cell._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan.split("InMemoryTableScan")[0]
     assert all("column" in line for line in plan.split("\n") if "SortMergeJoin" in line)
+
+
+def test_closest_points_take_each_value_once(spark):
+    lines = [(0.0, 0.0, 4.0, 1.0), (2.0, 2.0, 2.0, 2.0), (-3.0, 5.0, -1.0, -7.0), (0.5, 3.0, 0.5, 9.0)]
+    rows = spark.createDataFrame([(lines, x / 3, y / 7) for x in range(-9, 10, 3) for y in range(-9, 10, 2)] + [(lines, None, 1.0)],
+                                 "e array<struct<x1:double,y1:double,x2:double,y2:double>>, px double, py double")
+    e, px, py = F.col("e"), F.col("px"), F.col("py")
+    e_spans = geo.spans(e)
+    each = F.array(*[geo.closest_on_segment(e[i], px, py) for i in range(len(lines))])
+    found = rows.select(geo.closest_on_spans(e_spans, px, py).alias("a"), F.array_min(each).alias("b"),
+                        geo.squared_distances(e_spans, px, py).alias("c"), F.transform(each, lambda s: s["d2"]).alias("d")).collect()
+    assert all(r["a"] == r["b"] and r["c"] == r["d"] for r in found)
+    # A repeated expression would be evaluated again for every segment of every point.
+    assert str(geo.closest_on_spans(e_spans, px, py)).count("px") <= 3
