@@ -187,16 +187,22 @@ def locate_points(points: DataFrame, outlines: DataFrame, px: str, py: str,
     none from that record). A point with a NULL coordinate or in no record keeps
     one row with a NULL ``plate_name``. ``px``/``py`` are double columns.
 
-    Outlines of up to ``max_index_edges`` edges are broadcast. Beyond that, points and
-    outlines meet by cells of a grid, so no task gets all points of a latitude.
+    Points and outlines meet by cells of a grid, so a point is tested against few records. An
+    index of up to ``max_index_edges`` edges is broadcast; if only the one without columns is
+    so small, that is taken.
     """
     test = geo.covers_point if mode == "covers" else geo.contains_point
-    strips, small = fits(strip_index(outlines, strip_deg), max_index_edges,
-                         F.aggregate("cands", F.lit(0), lambda a, c: a + F.size(c["edges"])))
+    edges = F.aggregate("cands", F.lit(0), lambda a, c: a + F.size(c["edges"]))
+    strips, small = fits(strip_index(outlines, strip_deg), max_index_edges, edges)
     x, y = F.col(px), F.col(py)
-    index, met = F.broadcast(strips), F.floor(y / strip_deg) == F.col("strip")
-    if not small:
-        index, met = cell_index(strips, strip_deg).hint("merge"), met & (F.floor(x / strip_deg) == F.col("column"))
+    cells, few = cell_index(strips, strip_deg), False
+    if small:
+        cells, few = fits(cells, max_index_edges, edges)
+    met = F.floor(y / strip_deg) == F.col("strip")
+    if small and not few:
+        index = F.broadcast(strips)
+    else:
+        index, met = F.broadcast(cells) if few else cells.hint("merge"), met & (F.floor(x / strip_deg) == F.col("column"))
     joined = points.join(index, met, "left")
     hits = F.filter(F.col("cands"), lambda c: test(c["edges"], x, y))
     out = joined.withColumn("_hit", F.explode_outer(hits)).drop("strip", "column", "cands")

@@ -196,3 +196,13 @@ def test_closest_points_take_each_value_once(spark):
     assert all(r["a"] == r["b"] and r["c"] == r["d"] for r in found)
     # A repeated expression would be evaluated again for every segment of every point.
     assert str(geo.closest_on_spans(e_spans, px, py)).count("px") <= 3
+
+
+def test_points_meet_only_the_records_of_their_cell(spark):
+    # Forty made-up squares side by side: all lie at the latitude of every point.
+    outlines = outlines_of(spark, [(f"p{i}", f"POLYGON (({i} 0, {i + 1} 0, {i + 1} 1, {i} 1, {i} 0))") for i in range(40)])
+    points = points_of(spark, [(i + 0.5, 0.5) for i in range(40)])
+    found = polygons.locate_points(points, outlines, "px", "py")
+    assert {(r["pid"], r["plate_name"]) for r in found.collect()} == {(i, f"p{i}") for i in range(40)}
+    joins = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "column" in joins and "rightHint=(strategy=broadcast)" in joins
