@@ -57,3 +57,12 @@ def test_incomplete_events_and_none(spark):
     events = spark.createDataFrame(rows, SCHEMA)
     assert [tuple(r) for r in declustering.decluster(events).collect()] == [("d", "d", "mainshock")]
     assert declustering.decluster(events.where("id = 'a'")).count() == 0
+
+
+def test_few_copies_are_sent(spark):
+    events = spark.range(2000).selectExpr(
+        "id as turn", "id * 86400000000 as micros", "id * 0.17 - 170 as longitude", "id % 160 - 80.0D as latitude",
+        "(id % 70) / 10 as magnitude")
+    grid = declustering.Grid.of(spark, declustering.WIDE_CLASSES, 7.0, declustering.WIDE)
+    assert declustering._claims(events, grid).count() < 10 * 2000
+    assert declustering._probes(events, grid).count() <= 4 * 2000
