@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 # Mean Earth radius in metres used for great-circle distances.
 EARTH_RADIUS_M = 6371008.0
@@ -77,7 +81,7 @@ def closest_on_segment(e: Column, px: Column, py: Column) -> Column:
 def spans(edges: Column) -> Column:
     """Segments as ``array<struct<x, y, dx, dy, len2>>``: start, extent and squared length.
 
-    What ``closest_on_spans`` and ``squared_distances`` need of each segment for every point.
+    What ``closest_places`` and ``nearest_span`` need of each segment for every point.
     """
     return F.transform(edges, lambda e: F.struct(
         e["x1"].alias("x"), e["y1"].alias("y"), (e["x2"] - e["x1"]).alias("dx"), (e["y2"] - e["y1"]).alias("dy"),
@@ -120,10 +124,57 @@ def squared_distances(lines: Column, px: Column, py: Column) -> Column:
     return F.transform(_closest_places(lines, px, py), lambda c: _squared(c, px, py))
 
 
-def nearest_segment(edges: Column, d2s: Column) -> Column:
-    """The segment with the smallest squared distance (the first one on ties);
-    ``d2s`` must be a column already holding :func:`squared_distances`."""
-    return F.element_at(edges, F.array_position(d2s, F.array_min(d2s)).cast("int"))
+def _meet(lines: pa.Array, px: np.ndarray, py: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For lists of ``spans`` and a point for each list: which lists have any, where those begin, and
+    squared distance, x and y of each segment's closest point."""
+    sizes = np.asarray(pc.fill_null(pc.list_value_length(lines), 0))
+    x, y, dx, dy, len2 = (np.asarray(v) for v in lines.flatten().flatten())
+    px, py = np.repeat(px, sizes), np.repeat(py, sizes)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        share = np.where(len2 > 0, np.fmin(1.0, np.maximum(0.0, ((px - x) * dx + (py - y) * dy) / len2)), 0.0)
+        cx, cy = x + share * dx, y + share * dy
+        d2 = (px - cx) * (px - cx) + (py - cy) * (py - cy)
+    return sizes, (np.cumsum(sizes) - sizes)[sizes > 0], d2, cx, cy
+
+
+def _least(values: np.ndarray, among: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each list's smallest value ``among`` those marked, and marks on the values that equal it."""
+    values = np.where(among, values, np.inf)
+    least = np.minimum.reduceat(values, begins) if len(begins) else values[:0]
+    return least, among & ~(values > np.repeat(least, sizes[sizes > 0]))
+
+
+def _doubles(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False).astype(float)
+
+
+@F.arrow_udf(ArrayType(StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])))
+def closest_places(borders: pa.Array, px: pa.Array, py: pa.Array) -> pa.Array:
+    """The planar closest point on each of an array of borders, all given as their ``spans``.
+
+    Among equally close points it is the one with the smallest x, then y. Whole batches are
+    computed at once: array functions would interpret every step for every segment.
+    """
+    counts = np.asarray(pc.fill_null(pc.list_value_length(borders), 0))
+    sizes, begins, d2, x, y = _meet(borders.flatten(), np.repeat(_doubles(px), counts), np.repeat(_doubles(py), counts))
+    _, near = _least(d2, np.ones(len(d2), bool), begins, sizes)
+    found = np.zeros((2, len(sizes)))
+    found[0, sizes > 0], near = _least(x, near, begins, sizes)
+    found[1, sizes > 0], _ = _least(y, near, begins, sizes)
+    places = pa.StructArray.from_arrays([pa.array(v) for v in found], ["x", "y"], mask=pa.array(sizes == 0))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), places,
+                                    mask=borders.is_null())
+
+
+@F.arrow_udf(IntegerType())
+def nearest_span(lines: pa.Array, px: pa.Array, py: pa.Array) -> pa.Array:
+    """Which of the ``spans`` lies closest in the plane, counted from 1; the first one on ties."""
+    sizes, begins, d2, _, _ = _meet(lines, _doubles(px), _doubles(py))
+    _, near = _least(d2, np.ones(len(d2), bool), begins, sizes)
+    place = np.arange(len(d2)) - np.repeat(begins, sizes[sizes > 0])
+    found = np.zeros(len(sizes), np.int32)
+    found[sizes > 0] = _least(place, near, begins, sizes)[0] + 1
+    return pa.array(found, mask=(sizes == 0) | np.asarray(pc.or_(px.is_null(), py.is_null())))
 
 
 def haversine(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:

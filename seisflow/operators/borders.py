@@ -211,6 +211,12 @@ def border_line_work(parts: DataFrame) -> DataFrame:
     return parts.select("plate", "neighbor_plate", F.concat("segments", pts).alias("lines"))
 
 
+def _with_lines(borders: DataFrame) -> DataFrame:
+    """The borders of ``_cands`` and, in an array of its own, their line work as ``_lines``."""
+    return (borders.withColumn("_lines", F.transform("_cands", lambda c: c["lines"]))
+            .withColumn("_cands", F.transform("_cands", lambda c: c.dropFields("lines"))))
+
+
 def nearest_border(points: DataFrame, line_work: DataFrame, px: str, py: str,
                    plate_col: str = "plate_name", symmetric: bool = False,
                    max_segments: int = 2_000_000) -> DataFrame:
@@ -227,28 +233,26 @@ def nearest_border(points: DataFrame, line_work: DataFrame, px: str, py: str,
         lw = lw.unionByName(line_work.select(F.col("neighbor_plate").alias("_key"), "plate",
                                              "neighbor_plate", "lines"))
     per_plate = bounded_broadcast(
-        lw.groupBy("_key").agg(F.collect_list(F.struct("plate", "neighbor_plate", "lines"))
-                               .alias("_cands")), max_segments,
-        F.aggregate("_cands", F.lit(0), lambda a, c: a + F.size(c["lines"])))
+        _with_lines(lw.groupBy("_key").agg(F.collect_list(F.struct("plate", "neighbor_plate", "lines"))
+                                           .alias("_cands"))), max_segments,
+        F.aggregate("_lines", F.lit(0), lambda a, lines: a + F.size(lines)))
     j = points.join(per_plate, points[plate_col] == per_plate["_key"], "left")
     x, y = F.col(px), F.col(py)
-    # Staged so that each candidate's closest point is computed once: the
-    # array functions run interpreted, and a repeated sub-expression would be
-    # evaluated again for every reference.
-    closest = F.transform("_cands", lambda c: F.struct(
-        c["plate"].alias("plate"), c["neighbor_plate"].alias("neighbor_plate"),
-        geo.closest_on_spans(c["lines"], x, y).alias("cp")))
-    angle = F.transform(F.col("_closest"), lambda c: F.struct(
-        c["plate"].alias("plate"), c["neighbor_plate"].alias("neighbor_plate"),
-        geo.haversine(x, y, c["cp"]["x"], c["cp"]["y"]).alias("h")))
-    dist = F.transform(angle, lambda c: F.struct(
-        c["plate"].alias("plate"), c["neighbor_plate"].alias("neighbor_plate"),
-        geo.haversine_km(c["h"]).alias("d")))
-    best = F.array_min(F.transform(F.col("_dist"), lambda c: F.struct(
+    # Staged, because the array functions run interpreted and a repeated
+    # sub-expression would be evaluated again for every reference. Rounding is
+    # slow, so only distances that may round to the smallest one get that far.
+    angles = F.transform(F.col("_closest"), lambda cp: geo.haversine(x, y, cp["x"], cp["y"]))
+    near = F.filter(F.zip_with("_cands", "_km", lambda c, d: F.struct(
+        c["plate"].alias("plate"), c["neighbor_plate"].alias("neighbor_plate"), d.alias("d"))),
+        lambda c: F.coalesce(c["d"] <= F.col("_limit"), F.lit(True)))
+    best = F.array_min(F.transform(near, lambda c: F.struct(
         F.round(c["d"], 6).alias("d6"), c["plate"].alias("plate"),
         c["neighbor_plate"].alias("neighbor_plate"), c["d"].alias("distance_km"))))
-    staged = j.withColumn("_closest", closest).withColumn("_dist", dist)
-    return with_computed(staged, {"best": best}).drop("_key", "_cands", "_closest", "_dist")
+    staged = (j.withColumn("_closest", geo.closest_places(F.col("_lines"), x, y))
+              .withColumn("_km", F.transform(angles, lambda h: geo.haversine_km(h)))
+              .withColumn("_limit", F.array_min("_km") + 2e-6))
+    return with_computed(staged, {"best": best}).drop(
+        "_key", "_cands", "_lines", "_closest", "_km", "_limit")
 
 
 def borders_within(points: DataFrame, line_work: DataFrame, px: str, py: str,
@@ -257,19 +261,17 @@ def borders_within(points: DataFrame, line_work: DataFrame, px: str, py: str,
     """One row per point and border of its plate lying under ``limit_km``, with
     ``neighbor_plate`` and ``distance_km``."""
     lw = bounded_broadcast(
-        line_work.withColumn("lines", geo.spans(F.col("lines"))).groupBy("plate")
-        .agg(F.collect_list(F.struct("neighbor_plate", "lines")).alias("_cands")), max_segments,
-        F.aggregate("_cands", F.lit(0), lambda a, c: a + F.size(c["lines"])))
+        _with_lines(line_work.withColumn("lines", geo.spans(F.col("lines"))).groupBy("plate")
+                    .agg(F.collect_list(F.struct("neighbor_plate", "lines")).alias("_cands"))), max_segments,
+        F.aggregate("_lines", F.lit(0), lambda a, lines: a + F.size(lines)))
     j = points.join(lw, points[plate_col] == lw["plate"]).drop(lw["plate"])
     x, y = F.col(px), F.col(py)
-    closest = F.transform("_cands", lambda c: F.struct(
-        c["neighbor_plate"].alias("neighbor_plate"),
-        geo.closest_on_spans(c["lines"], x, y).alias("cp")))
-    scored = F.transform(F.col("_closest"), lambda c: F.struct(
+    closest = geo.closest_places(F.col("_lines"), x, y)
+    scored = F.zip_with("_cands", "_closest", lambda c, cp: F.struct(
         c["neighbor_plate"].alias("neighbor_plate"),
-        geo.sphere_km(x, y, c["cp"]["x"], c["cp"]["y"]).alias("distance_km")))
+        geo.sphere_km(x, y, cp["x"], cp["y"]).alias("distance_km")))
     near = F.filter(F.col("_scored"), lambda s: s["distance_km"] < limit_km)
     staged = j.withColumn("_closest", closest).withColumn("_scored", scored)
-    return (staged.withColumn("_n", F.explode(near)).drop("_cands", "_closest", "_scored")
+    return (staged.withColumn("_n", F.explode(near)).drop("_cands", "_lines", "_closest", "_scored")
              .withColumn("neighbor_plate", F.col("_n.neighbor_plate"))
              .withColumn("distance_km", F.col("_n.distance_km")).drop("_n"))

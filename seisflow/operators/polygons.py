@@ -223,15 +223,15 @@ def boundary_distance(located: DataFrame, outlines: DataFrame, px: str, py: str,
         max_outline_edges, F.size("_edges"))
     j = located.join(recs, located[rec_col] == recs["_rid"], "left")
     x, y = F.col(px), F.col(py)
-    # Staged: a primitive array of squared distances, then the winning edge,
-    # then its closest point and the sphere distance as plain expressions.
-    j = j.withColumn("_d2s", geo.squared_distances(F.col("_spans"), x, y))
-    j = j.withColumn("_near", geo.nearest_segment(F.col("_edges"), F.col("_d2s")))
+    # Staged: the winning edge, then its closest point and the sphere distance
+    # as plain expressions.
+    j = j.withColumn("_nth", geo.nearest_span(F.col("_spans"), x, y))
+    j = j.withColumn("_near", F.element_at("_edges", F.col("_nth")))
     j = j.withColumn("_cp", geo.closest_on_segment(F.col("_near"), x, y))
     # A plain projection, so reports that do not read the distance prune it.
     # Callers that filter on it should read it through ``with_computed``.
     return j.withColumn(out_col, geo.sphere_km(x, y, F.col("_cp.x"), F.col("_cp.y"))) \
-            .drop("_rid", "_edges", "_spans", "_d2s", "_near", "_cp")
+            .drop("_rid", "_edges", "_spans", "_nth", "_near", "_cp")
 
 
 def even_odd_area(outlines: DataFrame) -> DataFrame:

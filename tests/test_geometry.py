@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seisflow.functions import geo
-from seisflow.operators import polygons
+from seisflow.operators import borders, polygons
 from seisflow.plans import jobs, prepare
 
 
@@ -198,6 +198,33 @@ def test_closest_points_take_each_value_once(spark):
     assert str(geo.closest_on_spans(e_spans, px, py)).count("px") <= 3
 
 
+def test_batches_of_points_find_the_same_closest_places(spark):
+    lines = [[(0.0, 0.0, 4.0, 1.0), (2.0, 2.0, 2.0, 2.0)], [(-3.0, 5.0, -1.0, -7.0)], [],
+             [(1.0, 0.0, 1.0, 9.0), (-1.0, 0.0, -1.0, 9.0), (0.5, 3.0, 0.5, 9.0)]]
+    points = [(x / 3, y / 7) for x in range(-9, 10, 3) for y in range(-9, 10, 2)]
+    rows = spark.createDataFrame([(lines, *p) for p in points] + [(None, 1.0, 1.0), ([], 1.0, 1.0)],
+                                 "b array<array<struct<x1:double,y1:double,x2:double,y2:double>>>, px double, py double")
+    px, py = F.col("px"), F.col("py")
+    rows = rows.withColumn("s", F.transform("b", geo.spans)).withColumn("all", F.flatten("s"))
+    each = F.transform("s", lambda s: geo.closest_on_spans(s, px, py))
+    d2s = geo.squared_distances(F.col("all"), px, py)
+    found = rows.select(
+        geo.closest_places(F.col("s"), px, py).alias("a"), F.transform(each, lambda c: F.when(
+            c.isNotNull(), F.struct(c["x"].alias("x"), c["y"].alias("y")))).alias("b"),
+        geo.nearest_span(F.col("all"), px, py).alias("c"), F.array_position(d2s, F.array_min(d2s)).alias("d")).collect()
+    assert len(found) == len(points) + 2
+    assert all(r["a"] == r["b"] and r["c"] == r["d"] for r in found)
+
+
+def test_border_distances_are_computed_in_batches(spark):
+    lines = spark.createDataFrame([("a", "b", [(0.0, 0.0, 0.0, 9.0)]), ("a", "c", [(5.0, 0.0, 5.0, 9.0)])],
+                                  "plate string, neighbor_plate string, lines array<struct<x1:double,y1:double,x2:double,y2:double>>")
+    points = spark.createDataFrame([("a", 1.0, 1.0), ("a", 2.5, 0.0), ("b", 1.0, 1.0)], "plate_name string, px double, py double")
+    found = borders.nearest_border(points, lines, "px", "py")
+    assert [r["best"] and r["best"]["neighbor_plate"] for r in found.collect()] == ["b", "b", None]
+    assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_points_meet_only_the_records_of_their_cell(spark):
     # Forty made-up squares side by side: all lie at the latitude of every point.
     outlines = outlines_of(spark, [(f"p{i}", f"POLYGON (({i} 0, {i + 1} 0, {i + 1} 1, {i} 1, {i} 0))") for i in range(40)])
