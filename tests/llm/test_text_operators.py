@@ -217,9 +217,65 @@ def test_noise_is_less_likely_than_text(docs, spark):
     assert not keep[99] and keep[4] and keep[0] and keep[1]
 
 
+def _plain_perplexities(texts, trusted):
+    """Interpolated modified Kneser-Ney over word pairs, in which pairs seen once are unknown."""
+    def paired(text):
+        return list(zip(["", *text.split()], [*text.split(), ""]))
+
+    def discounts(counts):
+        n = [max(1, sum(c == k for c in counts)) for k in range(5)]
+        y = n[1] / (n[1] + 2 * n[2])
+        return [0, *(min(k, max(.1, k - (k + 1) * y * n[k + 1] / n[k])) for k in (1, 2, 3))]
+
+    counts = Counter(p for t in trusted if t.split() for p in paired(t))
+    before = Counter(w for _, w in counts)
+    off, low = discounts(counts.values()), discounts(before.values())
+    off[1] = 1
+    freed = sum(low[min(c, 3)] for c in before.values())
+
+    def chance(v, w):
+        single = (before[w] - low[min(before[w], 3)] + freed / perplexity.SYMBOLS) / len(counts)
+        after = [c for (first, _), c in counts.items() if first == v]
+        if not after:
+            return single
+        own = counts[v, w]
+        return (own - off[min(own, 3)] + sum(off[min(c, 3)] for c in after) * single) / sum(after)
+
+    return [2 ** -np.mean([np.log2(chance(*p)) for p in paired(t)]) if t.split() else 1 for t in texts]
+
+
+@pytest.mark.parametrize("common", [0, 12, perplexity.COMMON])
+def test_perplexity_equals_a_plain_version(spark, common):
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices("abcdefghij", range(1, 11), k=draw.randint(0, 30))) for _ in range(60)]
+    texts += ["", " \n", "a new wörd", "j j j"]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    model = perplexity.train(docs.where("doc_id < 40"), common=common)
+    assert len(model.common) <= common and (model.rare.count() > 0) == (common < 100)
+    found = [r.perplexity for r in perplexity.perplexities(docs, model).orderBy("doc_id").collect()]
+    assert found == pytest.approx(_plain_perplexities(texts, texts[:40]), rel=1e-4)
+
+
+def test_shuffled_words_are_less_likely(spark):
+    draw = random.Random(5)
+    follow = {w: draw.sample(range(300), 3) for w in range(300)}
+
+    def told():
+        words = [draw.randrange(300)]
+        while len(words) < 80:
+            words.append(draw.choice(follow[words[-1]]))
+        return [f"w{w}" for w in words]
+
+    rows = [(i, " ".join(told()), "en") for i in range(220)]
+    rows += [(i + 1000, " ".join(draw.sample(t.split(), 80)), "en") for i, t, _ in rows[200:]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    keep = {r.doc_id: r.keep for r in perplexity.judge(docs, docs.where("doc_id < 200")).collect()}
+    assert all(keep[i] and not keep[i + 1000] for i in range(200, 220))
+
+
 def test_only_trusted_texts_are_shuffled(spark, docs, monkeypatch):
-    seen = []
-    monkeypatch.setattr(perplexity, "train", lambda trusted, **_: seen.append(trusted) or np.zeros(64**4, np.float16))
+    seen, train = [], perplexity.train
+    monkeypatch.setattr(perplexity, "train", lambda trusted, **_: seen.append(trusted) or train(trusted))
     perplexity.judge(docs, docs.where("doc_id > 12"))
     joins = [x for x in seen[0]._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in x]
     assert "getbit" in joins[1] and "getbit" not in joins[0]
